@@ -1,0 +1,3 @@
+-- uses: audit_allowed_orgs
+SELECT txn_id, txn_ts, CAST(row_number() OVER (ORDER BY txn_ts DESC, txn_id) AS INTEGER) AS pos
+FROM audit_allowed_orgs ORDER BY txn_ts DESC, txn_id LIMIT 100

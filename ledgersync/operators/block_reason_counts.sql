@@ -1,0 +1,2 @@
+-- uses: audit_all_orgs
+SELECT block_reason, count(*) AS n FROM audit_all_orgs WHERE block_reason <> '' GROUP BY block_reason ORDER BY n DESC

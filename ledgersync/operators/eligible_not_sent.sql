@@ -1,0 +1,2 @@
+-- uses: audit_all_orgs
+SELECT txn_id, bill_no, sync_status_raw FROM audit_all_orgs WHERE auto_ok = 1 AND is_synced = 0

@@ -1,0 +1,2 @@
+-- uses: audit_all_orgs
+SELECT txn_id, bill_no, org_code, last_synced_at FROM audit_all_orgs WHERE sync_status_label = '同步失败'

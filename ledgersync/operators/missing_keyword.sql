@@ -1,0 +1,3 @@
+-- uses: audit_all_orgs
+SELECT txn_id, bill_no, memo, org_code FROM audit_all_orgs
+WHERE g1 = 1 AND g2 = 1 AND g3 = 1 AND g4 = 1 AND g5 = 1 AND g6 = 0 AND is_synced = 0

@@ -1,0 +1,7 @@
+-- uses: route_bank_txns, audit_allowed_orgs
+WITH s AS (SELECT txn_id FROM route_bank_txns WHERE route = 'send'),
+     k AS (SELECT txn_id FROM audit_allowed_orgs WHERE auto_ok = 1)
+SELECT coalesce(s.txn_id, k.txn_id) AS txn_id, s.txn_id IS NOT NULL AS routed_send,
+  CASE WHEN k.txn_id IS NOT NULL THEN 1 ELSE 0 END AS auto_ok
+FROM s FULL OUTER JOIN k ON s.txn_id = k.txn_id
+WHERE s.txn_id IS NULL OR k.txn_id IS NULL
