@@ -3,9 +3,11 @@
 The save callback releases a batch as soon as the claims pooled under a key
 add up; order therefore matters, and two equal fully claimed transfers
 release one after the other. The replay is sequential only within a batch
-key: keys are independent, so each key's arrivals are replayed in one
-grouped pandas task, and release numbers are then assigned across keys
-with the distributed id assignment (no global window).
+key: keys are independent, so rows are hash-partitioned by key and sorted
+by key and arrival time, and each partition replays all its keys in one
+pass over its Arrow batches (a per-group pandas call would cost more than
+the replay itself). Release numbers are then assigned across keys with
+the distributed id assignment (no global window).
 """
 
 from __future__ import annotations
@@ -30,31 +32,47 @@ _RELEASED = T.StructType(
 
 
 def _replay(tolerance_cents: int):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["modified_at", "claim_id"], kind="mergesort")
-        bank_cents = int(pdf["bank_cents"].iloc[0])
-        out_claim, out_trigger, out_at = [], [], []
+    """Per-partition replay over rows sorted by (key, modified_at, claim_id).
+
+    Rows of one key are contiguous; the pool resets whenever the key
+    changes, and the state carries over from one Arrow batch to the next.
+    """
+
+    def replay(batches):
+        key = None
         pool: list[int] = []
         total = 0
         missing = False
-        for cid, cents, at in zip(pdf["claim_id"], pdf["claimed_cents"], pdf["modified_at"]):
-            pool.append(int(cid))
-            if pd.isna(cents):
-                missing = True
-            else:
-                total += int(cents)
-            if not missing and abs(total - bank_cents) <= tolerance_cents:
-                out_claim.extend(pool)
-                out_trigger.extend([int(cid)] * len(pool))
-                out_at.extend([at] * len(pool))
-                pool, total = [], 0
-        return pd.DataFrame(
-            {
-                "claim_id": pd.Series(out_claim, dtype="int64"),
-                "trigger_claim_id": pd.Series(out_trigger, dtype="int64"),
-                "trigger_at": pd.Series(pd.to_datetime(out_at), dtype="datetime64[us]"),
-            }
-        )
+        for pdf in batches:
+            out_claim, out_trigger, out_at = [], [], []
+            keys = pdf["_key"].to_numpy()
+            ids = pdf["claim_id"].to_numpy()
+            cents = pdf["claimed_cents"]
+            has = cents.notna().to_numpy()
+            amounts = cents.fillna(0).astype("int64").to_numpy()
+            banks = pdf["bank_cents"].to_numpy()
+            ats = pdf["modified_at"].to_numpy()
+            for i in range(len(pdf)):
+                if keys[i] != key:
+                    key, pool, total, missing = keys[i], [], 0, False
+                cid = int(ids[i])
+                pool.append(cid)
+                if has[i]:
+                    total += int(amounts[i])
+                else:
+                    missing = True
+                if not missing and abs(total - int(banks[i])) <= tolerance_cents:
+                    out_claim.extend(pool)
+                    out_trigger.extend([cid] * len(pool))
+                    out_at.extend([ats[i]] * len(pool))
+                    pool, total = [], 0
+            yield pd.DataFrame(
+                {
+                    "claim_id": pd.Series(out_claim, dtype="int64"),
+                    "trigger_claim_id": pd.Series(out_trigger, dtype="int64"),
+                    "trigger_at": pd.Series(pd.to_datetime(out_at), dtype="datetime64[us]"),
+                }
+            )
 
     return replay
 
@@ -75,14 +93,16 @@ def sequential_batch_release(claim: DataFrame, claim_line: DataFrame, receipt_so
         .join(claims_after_cutoff(claim_line, bank, cfg), "claim_id", "left_semi")
     )
     arrivals = eligible.select(
-        *BATCH_KEY,
+        F.xxhash64(*BATCH_KEY).alias("_h"),
+        F.to_json(F.struct(*BATCH_KEY)).alias("_key"),
         "claim_id",
         "modified_at",
         (F.col("bank_amount") * 100).cast("long").alias("bank_cents"),
         (F.col("claimed_amount") * 100).cast("long").alias("claimed_cents"),
     )
     tol = int(cfg.tolerance * 100)
-    released = arrivals.groupBy(*BATCH_KEY).applyInPandas(_replay(tol), _RELEASED)
+    ordered = arrivals.repartition("_h").sortWithinPartitions("_h", "_key", "modified_at", "claim_id")
+    released = ordered.mapInPandas(_replay(tol), _RELEASED)
     events = released.select("trigger_claim_id", "trigger_at").distinct()
     numbered = assign_ids(events, ["trigger_at", "trigger_claim_id"], 0, out="release_no")
     return released.join(numbered, ["trigger_claim_id", "trigger_at"]).select("claim_id", "release_no", "trigger_claim_id")
