@@ -209,7 +209,7 @@ def keyword_hit_counts(bank: DataFrame, memo_filter: DataFrame, cfg: SyncConfig
     content present twice counts every line twice. Only matching
     (keyword, line) pairs are produced; the keyword side is broadcast.
     """
-    from .matching import keyword_pairs, like_keywords
+    from .matching import keyword_pairs, like_keywords, literal_anchor
 
     lines = (
         bank.where(
@@ -223,7 +223,7 @@ def keyword_hit_counts(bank: DataFrame, memo_filter: DataFrame, cfg: SyncConfig
         .distinct()
     )
     kws = like_keywords(memo_filter, allow_empty=True).withColumn("_rx", F.concat(F.lit("(?s)"), F.col("pattern")))
-    pairs = keyword_pairs(lines, kws.select("keyword", "_rx"), "l.memo RLIKE r._rx")
+    pairs = keyword_pairs(lines, kws.select("keyword", "_rx"), "l.memo RLIKE r._rx", literal_anchor(F.col("keyword")))
     return pairs.groupBy("keyword").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "keyword")
 
 

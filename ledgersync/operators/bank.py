@@ -171,9 +171,10 @@ def route_candidates(candidates: DataFrame, memo_filter: DataFrame, cfg: SyncCon
     Exclusion is checked first, ignoring case; then a literal, case-sensitive
     keyword hit sends the line; everything else is held for a later run.
     """
-    keywords = F.broadcast(active_keywords(memo_filter))
+    # An uncorrelated EXISTS: Spark evaluates it once with a one-row limit.
     spark = candidates.sparkSession
-    guarded = spark.sql("SELECT c.* FROM {c} c WHERE EXISTS (SELECT 1 FROM {k})", c=candidates, k=keywords)
+    guarded = spark.sql("SELECT c.* FROM {c} c WHERE EXISTS (SELECT 1 FROM {k})", c=candidates,
+                        k=active_keywords(memo_filter))
     flagged = with_keyword_hit(guarded, memo_filter, LITERAL, out="_hit")
     route = (
         F.when(equals_ignore_case("cp_name", cfg.excluded_names), F.lit(ROUTE_EXCLUDE))

@@ -1,16 +1,23 @@
 """Memo keyword matching and existence flags.
 
 A memo matches when it contains any keyword. The keyword table is a small
-master, so the match runs as a broadcast nested-loop *existence* join: every
-bank line is streamed once past the broadcast keywords and gains a boolean,
-without any shuffle of the bank lines and without emitting line/keyword
-pairs. LIKE-style keywords are compiled into one alternation so the regex
-is compiled once per task, not once per pair.
+master, so the match normally runs as a broadcast nested-loop *existence*
+join: every bank line is streamed once past the broadcast keywords and
+gains a boolean, without any shuffle of the bank lines and without emitting
+line/keyword pairs. LIKE-style keywords are compiled into one alternation so
+the regex is compiled once per task, not once per pair.
+
+Above ``MAX_BROADCAST_KEYWORDS`` the keywords are not broadcast. Each keyword
+then gets an anchor (the keyword itself, or the longest literal run of a
+LIKE pattern), memos are exploded into their distinct n-grams, and the two
+meet in an equi-join on (gram length, gram) followed by the exact test.
+Only patterns without any literal character (such as ``%`` or ``[Q3]``)
+still need a broadcast, and they are size-checked like the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.status import is_active
@@ -77,6 +84,72 @@ def _checked(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+# Longest gram used to meet memos and keyword anchors in the shuffle path.
+GRAM = 3
+
+
+def literal_anchor(pattern) -> Column:
+    """The longest run of literal characters of a LIKE pattern ('' when there is none)."""
+    tokens = F.regexp_extract_all(pattern, F.lit(r"(?s)\[[^\]]+\]|."), 0)
+
+    def wild(t: Column) -> Column:
+        return (t == "%") | (t == "_") | (t.startswith("[") & (F.length(t) > 2) & (t != "[^]"))
+
+    marked = F.array_join(F.transform(tokens, lambda t: F.when(wild(t), F.lit("\u0000")).otherwise(t)), "")
+    runs = F.array_sort(F.split(marked, "\u0000"), lambda a, b: F.length(b) - F.length(a))
+    return F.coalesce(F.try_element_at(runs, F.lit(1)), F.lit(""))
+
+
+def memo_grams(lines: DataFrame, memo: str, key: str) -> DataFrame:
+    """(key, g, gram) for every distinct substring of length g = 1..GRAM of each memo."""
+    parts = []
+    for g in range(1, GRAM + 1):
+        grams = F.array_distinct(
+            F.transform(
+                F.sequence(F.lit(1), F.greatest(F.length(memo) - g + 1, F.lit(1))),
+                lambda i: F.substring(F.col(memo), i, g),
+            )
+        )
+        parts.append(
+            lines.where(F.length(memo) >= g).select(key, F.lit(g).alias("_g"), F.explode(grams).alias("_gram"))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def anchored_pairs(lines: DataFrame, keywords: DataFrame, anchor, condition: str, memo: str = "memo",
+                   key: str = "txn_id") -> DataFrame:
+    """Matching (line, keyword) pairs through an n-gram equi-join; no side is broadcast.
+
+    ``anchor`` is a column of ``keywords`` that every match must contain;
+    rows with an empty anchor are left out (the caller handles them).
+    ``condition`` is the exact test over aliases ``l`` and ``r``.
+    """
+    kw = keywords.withColumn("_anchor", anchor).where(F.length("_anchor") > 0)
+    kw = kw.withColumn("_g", F.least(F.length("_anchor"), F.lit(GRAM))).withColumn(
+        "_gram", F.expr("substring(_anchor, 1, _g)")
+    )
+    cand = memo_grams(lines.where(F.col(memo).isNotNull()).select(key, memo), memo, key)
+    # A keyword has one anchor gram and a memo lists each gram once, so every
+    # (line, keyword row) candidate appears exactly once; repeated keyword rows stay repeated.
+    pairs = cand.join(kw, ["_g", "_gram"]).select(key, *keywords.columns)
+    spark = lines.sparkSession
+    return spark.sql(
+        f"SELECT l.*, r.* FROM {{l}} l JOIN {{r}} r ON l.`{key}` = r.`_k` AND ({condition})",
+        l=lines,
+        r=pairs.withColumnRenamed(key, "_k"),
+    ).drop("_k")
+
+
+def _hits_without_broadcast(lines: DataFrame, keywords: DataFrame, anchor, condition: str, memo: str,
+                            out: str, key: str = "txn_id") -> DataFrame:
+    """Flag lines through the n-gram path, plus a checked broadcast of anchorless patterns."""
+    hits = keyword_pairs(lines, keywords, condition, anchor, memo, key).select(key).distinct().withColumn(out, F.lit(True))
+    return lines.join(hits, key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
+
+
 def with_keyword_hit(lines: DataFrame, memo_filter: DataFrame, mode: str, out: str = "keyword_hit",
                      memo: str = "memo") -> DataFrame:
     """Add a boolean keyword-hit column under one of the three matching rules.
@@ -87,12 +160,17 @@ def with_keyword_hit(lines: DataFrame, memo_filter: DataFrame, mode: str, out: s
     empty content matches every non-NULL memo.
     """
     if mode == LITERAL:
-        kws = _checked(active_keywords(memo_filter))
-        return with_exists_flag(lines, kws, f"contains(coalesce(l.`{memo}`, ''), r.keyword)", out)
+        kws = active_keywords(memo_filter)
+        cond = f"contains(coalesce(l.`{memo}`, ''), r.keyword)"
+        if not is_small(kws, MAX_BROADCAST_KEYWORDS):
+            return _hits_without_broadcast(lines, kws, F.col("keyword"), cond, memo, out)
+        return with_exists_flag(lines, F.broadcast(kws), cond, out)
     if mode in (LIKE_V2, LIKE_V6):
-        pats = like_keywords(memo_filter, allow_empty=(mode == LIKE_V6)).select("pattern").distinct()
-        _checked(pats)
-        rx = F.broadcast(combined_pattern(pats))
+        pats = like_keywords(memo_filter, allow_empty=(mode == LIKE_V6)).select("keyword", "pattern").distinct()
+        if not is_small(pats, MAX_BROADCAST_KEYWORDS):
+            cond = f"l.`{memo}` RLIKE concat('(?s)', r.pattern)"
+            return _hits_without_broadcast(lines, pats, literal_anchor(F.col("keyword")), cond, memo, out)
+        rx = F.broadcast(combined_pattern(pats.select("pattern")))
         return with_exists_flag(lines, rx, f"l.`{memo}` RLIKE concat('(?s)', r.rx)", out)
     raise ValueError(f"unknown matching mode {mode!r}")
 
@@ -111,8 +189,19 @@ def keyword_match(bank: DataFrame, memo_filter: DataFrame) -> DataFrame:
     )
 
 
-def keyword_pairs(lines: DataFrame, keywords: DataFrame, condition: str) -> DataFrame:
-    """Matching (line, keyword) pairs only, with the keyword side broadcast after a size check."""
-    kw = _checked(keywords)
-    spark = lines.sparkSession
-    return spark.sql(f"SELECT l.*, r.* FROM {{l}} l JOIN {{r}} r ON {condition}", l=lines, r=kw)
+def keyword_pairs(lines: DataFrame, keywords: DataFrame, condition: str, anchor=None, memo: str = "memo",
+                  key: str = "txn_id") -> DataFrame:
+    """Matching (line, keyword) pairs only.
+
+    A small keyword side is broadcast (size checked). A larger one goes
+    through the n-gram equi-join on ``anchor``; its anchorless keywords are
+    broadcast, after the same check.
+    """
+    if is_small(keywords, MAX_BROADCAST_KEYWORDS):
+        spark = lines.sparkSession
+        return spark.sql(f"SELECT l.*, r.* FROM {{l}} l JOIN {{r}} r ON {condition}", l=lines, r=F.broadcast(keywords))
+    if anchor is None:
+        raise TooManyKeywords(f"more than {MAX_BROADCAST_KEYWORDS} keywords without an anchor")
+    anchored = anchored_pairs(lines, keywords, anchor, condition, memo, key)
+    loose = keywords.withColumn("_anchor", anchor).where(F.length("_anchor") == 0).drop("_anchor")
+    return anchored.unionByName(keyword_pairs(lines, loose, condition, None, memo, key))

@@ -118,7 +118,7 @@ def keyword_sole_hits(send_lines: DataFrame, memo_filter: DataFrame) -> DataFram
     """Per usable keyword: send-routed lines it matches, and those no other keyword matches."""
     keywords = active_keywords(memo_filter)
     pairs = keyword_pairs(send_lines.select("txn_id", "memo"), keywords,
-                          "contains(coalesce(l.memo, ''), r.keyword)").select("txn_id", "keyword")
+                          "contains(coalesce(l.memo, ''), r.keyword)", F.col("keyword")).select("txn_id", "keyword")
     hits = pairs.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_hits"))
     per_line = pairs.groupBy("txn_id").agg(F.count(F.lit(1)).alias("_k"), F.min("keyword").alias("_kw"))
     sole = per_line.where(F.col("_k") == 1).groupBy(F.col("_kw").alias("keyword")).agg(F.count(F.lit(1)).alias("n_sole"))
