@@ -39,7 +39,7 @@ CFG = DEFAULT_CONFIG
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select the named columns in order, cast to the declared types."""
-    schema = T._parse_datatype_string(ddl)
+    schema = T.StructType.fromDDL(ddl)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -495,3 +495,20 @@ def stream_claim_batches(spark, base_dir):
     store = _store(spark, "stream_claim_batches")
     out = run_stream_claim_batches(spark, t, base_dir, store, f"{store.root}/_checkpoint", CFG, file_glob="claim.parquet")
     return conform(out, "claim_id long, receipt_key long, epoch int")
+
+
+def claim_batch_skew(spark, base_dir):
+    t = _t(spark, base_dir)
+    return conform(
+        R.claim_batch_skew(t.claim, t.claim_line, t.receipt_source, t.bank_txn, CFG),
+        KEY_DDL + ", n_claims long, share double, claimed_total decimal(28,2), n_pooled long, status string",
+    )
+
+
+def sync_backlog_by_org(spark, base_dir):
+    t = _t(spark, base_dir)
+    return conform(
+        R.sync_backlog_by_org(t.bank_txn, t.org, CFG),
+        "org_code string, week date, n_pending long, n_synced long, n_failed long, n_excluded long, "
+        "pending_credit decimal(28,2)",
+    )

@@ -179,3 +179,50 @@ __all__ = [
     "sync_latency_quantiles", "approx_distinct_counterparties", "keyword_sole_hits", "late_arrivals",
     "receipt_double_links", "unmatched_claim_serials", "org_sync_summary",
 ]
+
+
+def claim_batch_skew(claim: DataFrame, claim_line: DataFrame, receipt_source: DataFrame, bank: DataFrame,
+                     cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Batch keys shared by two or more claims: their share of all keyed claims and their pool state.
+
+    Keys where many claims pool (large customers paying equal amounts) block
+    each other: their sums rarely balance. ``share`` is the key's fraction of
+    all claims with a key; ``n_pooled`` and ``status`` describe the claims
+    currently eligible for pooling (NULL status when none is).
+    """
+    from .claims import BATCH_KEY, batch_members, keyed_claims, reconcile_batches
+
+    keyed = keyed_claims(claim, claim_line)
+    per_key = keyed.groupBy(*BATCH_KEY).agg(
+        F.count(F.lit(1)).alias("n_claims"), F.sum("claimed_amount").alias("claimed_total")
+    )
+    pooled = reconcile_batches(batch_members(keyed, claim_line, receipt_source, bank, cfg), cfg).select(
+        *BATCH_KEY, F.col("n_claims").alias("n_pooled"), "status"
+    )
+    spark = claim.sparkSession
+    shares = spark.sql(
+        "SELECT k.*, k.n_claims / (SELECT sum(n_claims) FROM {k2}) AS share FROM {k} k",
+        k=per_key.where(F.col("n_claims") >= 2),
+        k2=per_key,
+    )
+    return shares.join(pooled, BATCH_KEY, "left").select(
+        *BATCH_KEY, "n_claims", F.col("share").cast("double").alias("share"), "claimed_total",
+        F.coalesce(F.col("n_pooled"), F.lit(0)).alias("n_pooled"), "status",
+    )
+
+
+def sync_backlog_by_org(bank: DataFrame, org: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per allowed active org and transaction week: lines by sync status and the credit still pending."""
+    from .bank import allowed_orgs
+
+    lines = bank.select("txn_id", "org_id", "txn_ts", "sync_status", "credit").distinct().join(
+        allowed_orgs(org, cfg), "org_id", "inner"
+    )
+    s = F.coalesce(F.col("sync_status"), F.lit(0))
+    return lines.groupBy("org_code", F.to_date(F.date_trunc("week", "txn_ts")).alias("week")).agg(
+        F.count(F.when(s == 0, 1)).alias("n_pending"),
+        F.count(F.when(s == SYNCED, 1)).alias("n_synced"),
+        F.count(F.when(s == 2, 1)).alias("n_failed"),
+        F.count(F.when(s == 3, 1)).alias("n_excluded"),
+        F.sum(F.when((s == 0) & (F.col("credit") > 0), F.col("credit"))).alias("pending_credit"),
+    )
