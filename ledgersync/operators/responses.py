@@ -25,19 +25,25 @@ def parse_document_response(responses: DataFrame) -> DataFrame:
     also needs at least one ``SuccessEntitys`` element, whose first id and
     number are returned. ``MsgCode`` 1 flags one retry.
     """
-    path = "$.Result.ResponseStatus"
-    status = F.get_json_object("body", path)
-    is_success = F.lower(F.get_json_object("body", f"{path}.IsSuccess")) == "true"
-    msg_code = F.get_json_object("body", f"{path}.MsgCode").try_cast("int")
-    errors_raw = F.get_json_object("body", f"{path}.Errors")
+    # Two parses per body: the status object as raw JSON text, then its fields.
+    # Errors stays raw JSON text so that an empty array can still read "[]".
+    status = F.from_json("body", "Result struct<ResponseStatus: string>")["Result"]["ResponseStatus"]
+    fields = F.from_json(
+        status,
+        "IsSuccess string, MsgCode string, Message string, Errors string, "
+        "SuccessEntitys array<struct<Id: bigint, Number: string>>",
+    )
+    is_success = F.lower(fields["IsSuccess"]) == "true"
+    msg_code = fields["MsgCode"].try_cast("int")
+    errors_raw = fields["Errors"]
     errors_list = F.from_json(errors_raw, "array<string>")
     errors_text = (
         F.when(errors_raw.isNull(), F.lit(None).cast("string"))
         .when(errors_list.isNotNull() & (F.size(errors_list) > 0), F.array_join(errors_list, "; "))
         .otherwise(errors_raw)
     )
-    message = F.get_json_object("body", f"{path}.Message")
-    entities = F.from_json(F.get_json_object("body", f"{path}.SuccessEntitys"), "array<struct<Id:bigint,Number:string>>")
+    message = fields["Message"]
+    entities = fields["SuccessEntitys"]
     first = F.try_element_at(entities, F.lit(1))
     has_entity = F.coalesce(F.size(entities) > 0, F.lit(False))
     ok = status.isNotNull() & F.coalesce(is_success, F.lit(False)) & has_entity
