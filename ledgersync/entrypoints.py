@@ -20,14 +20,13 @@ from .operators import claims as C
 from .operators import installments as I
 from .operators import matching as M
 from .operators import outbox as O
-from .operators import quality as Q
 from .operators import reports as R
 from .operators.ids import assign_ids as _assign_ids
 from .operators.ids import max_id
 from .operators.release import sequential_batch_release as _sequential_batch_release
 from .plans.installment_rebuild import run_replace_installments
 from .plans.loading import run_upsert_bank_txn, run_validate_bank_txn
-from .plans.reconciliation import run_claims_to_receipts
+from .plans.reconciliation import run_build_receipts, run_claims_to_receipts
 from .sources import documents as D
 from .sources.store import TableStore, shared_folder
 from .sources.tables import Tables, scan_table as _scan_table
@@ -309,8 +308,9 @@ def advance_status(spark, base_dir):
 
 
 def build_receipts(spark, base_dir):
+    t = _t(spark, base_dir)
     return conform(
-        _receipt_lines(_t(spark, base_dir)),
+        run_build_receipts(t, _store(spark, "build_receipts")),
         "claim_id long, receipt_key long, line_amount decimal(18,2), receipt_amount decimal(28,2), src_type string",
     )
 
