@@ -5,9 +5,11 @@ add up; order therefore matters, and two equal fully claimed transfers
 release one after the other. The replay is sequential only within a batch
 key: keys are independent, so rows are hash-partitioned by key and sorted
 by key and arrival time, and each partition replays all its keys in one
-pass over its Arrow batches (a per-group pandas call would cost more than
-the replay itself). Release numbers are then assigned across keys with
-the distributed id assignment (no global window).
+streaming pass over its Arrow batches (a per-group pandas call would cost
+more than the replay itself). The replay keeps only a few numbers per key
+and emits each claim with its pool segment; a join on (key, segment)
+then finds the released claims. Release numbers are assigned across keys
+with the distributed id assignment (no global window).
 """
 
 from __future__ import annotations
@@ -22,8 +24,12 @@ from ..functions.text import has_text
 from .claims import BATCH_KEY, claims_after_cutoff, keyed_claims, pushed_claim_ids
 from .ids import assign_ids
 
-_RELEASED = T.StructType(
+# One output schema for two kinds of rows: every claim with its pool segment
+# (trigger columns NULL), and one row per release naming the segment it closes.
+_REPLAY = T.StructType(
     [
+        T.StructField("_key", T.StringType()),
+        T.StructField("_seg", T.LongType()),
         T.StructField("claim_id", T.LongType()),
         T.StructField("trigger_claim_id", T.LongType()),
         T.StructField("trigger_at", T.TimestampNTZType()),
@@ -34,17 +40,18 @@ _RELEASED = T.StructType(
 def _replay(tolerance_cents: int):
     """Per-partition replay over rows sorted by (key, modified_at, claim_id).
 
-    Rows of one key are contiguous; the pool resets whenever the key
-    changes, and the state carries over from one Arrow batch to the next.
+    Rows of one key are contiguous. The state per key is the pool's sum, a
+    missing-amount flag and the segment number (releases so far), so memory
+    does not grow with the size of a key: claims are emitted with their
+    segment as they stream past, and a release emits only the segment it
+    closes.
     """
 
     def replay(batches):
         key = None
-        pool: list[int] = []
-        total = 0
+        seg = total = 0
         missing = False
         for pdf in batches:
-            out_claim, out_trigger, out_at = [], [], []
             keys = pdf["_key"].to_numpy()
             ids = pdf["claim_id"].to_numpy()
             cents = pdf["claimed_cents"]
@@ -52,27 +59,41 @@ def _replay(tolerance_cents: int):
             amounts = cents.fillna(0).astype("int64").to_numpy()
             banks = pdf["bank_cents"].to_numpy()
             ats = pdf["modified_at"].to_numpy()
+            segs = []
+            rel_key, rel_seg, rel_id, rel_at = [], [], [], []
             for i in range(len(pdf)):
                 if keys[i] != key:
-                    key, pool, total, missing = keys[i], [], 0, False
-                cid = int(ids[i])
-                pool.append(cid)
+                    key, seg, total, missing = keys[i], 0, 0, False
+                segs.append(seg)
                 if has[i]:
                     total += int(amounts[i])
                 else:
                     missing = True
                 if not missing and abs(total - int(banks[i])) <= tolerance_cents:
-                    out_claim.extend(pool)
-                    out_trigger.extend([cid] * len(pool))
-                    out_at.extend([ats[i]] * len(pool))
-                    pool, total = [], 0
+                    rel_key.append(key)
+                    rel_seg.append(seg)
+                    rel_id.append(int(ids[i]))
+                    rel_at.append(ats[i])
+                    seg, total = seg + 1, 0
             yield pd.DataFrame(
                 {
-                    "claim_id": pd.Series(out_claim, dtype="int64"),
-                    "trigger_claim_id": pd.Series(out_trigger, dtype="int64"),
-                    "trigger_at": pd.Series(pd.to_datetime(out_at), dtype="datetime64[us]"),
+                    "_key": pd.Series(keys, dtype="object"),
+                    "_seg": pd.Series(segs, dtype="int64"),
+                    "claim_id": pd.Series(ids, dtype="Int64"),
+                    "trigger_claim_id": pd.Series([None] * len(pdf), dtype="Int64"),
+                    "trigger_at": pd.Series([pd.NaT] * len(pdf), dtype="datetime64[us]"),
                 }
             )
+            if rel_key:
+                yield pd.DataFrame(
+                    {
+                        "_key": pd.Series(rel_key, dtype="object"),
+                        "_seg": pd.Series(rel_seg, dtype="int64"),
+                        "claim_id": pd.Series([None] * len(rel_key), dtype="Int64"),
+                        "trigger_claim_id": pd.Series(rel_id, dtype="Int64"),
+                        "trigger_at": pd.Series(pd.to_datetime(rel_at), dtype="datetime64[us]"),
+                    }
+                )
 
     return replay
 
@@ -102,7 +123,8 @@ def sequential_batch_release(claim: DataFrame, claim_line: DataFrame, receipt_so
     )
     tol = int(cfg.tolerance * 100)
     ordered = arrivals.repartition("_h").sortWithinPartitions("_h", "_key", "modified_at", "claim_id")
-    released = ordered.mapInPandas(_replay(tol), _RELEASED)
-    events = released.select("trigger_claim_id", "trigger_at").distinct()
+    replayed = ordered.mapInPandas(_replay(tol), _REPLAY)
+    members = replayed.where(F.col("claim_id").isNotNull()).select("_key", "_seg", "claim_id")
+    events = replayed.where(F.col("trigger_claim_id").isNotNull()).select("_key", "_seg", "trigger_claim_id", "trigger_at")
     numbered = assign_ids(events, ["trigger_at", "trigger_claim_id"], 0, out="release_no")
-    return released.join(numbered, ["trigger_claim_id", "trigger_at"]).select("claim_id", "release_no", "trigger_claim_id")
+    return members.join(numbered, ["_key", "_seg"]).select("claim_id", "release_no", "trigger_claim_id")
