@@ -66,3 +66,13 @@ def test_store_versions_and_resumable_steps(spark, scratch):
 
     assert store.run_step("r1", "s", build).count() == 2
     assert store.run_step("r1", "s", build).count() == 2 and len(calls) == 1
+
+
+def test_cluster_settings_scale_with_the_input():
+    from ledgersync.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, 8)
+    big = cluster_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.speculation"] == "false" and big["spark.sql.adaptive.skewJoin.enabled"] == "true"
