@@ -9,7 +9,8 @@ before the next step reads them:
 A run that stops can be resumed with the same run id: committed steps are
 read back instead of recomputed, so no request is sent twice. A later run
 never re-sends a line because delivered, failed and excluded lines carry
-status 1, 2 or 3 in the new bank version and are no longer candidates.
+status 1, 2 or 3 in the bank table's newest change set and are no longer
+candidates. Only the changed statuses are written, never the whole table.
 """
 
 from __future__ import annotations
@@ -38,35 +39,53 @@ _OUTCOME_RANK = {EXCLUDE: 3, SUCCESS: 2, FAILURE: 1}
 BANK_COLUMNS = [f.name for f in TABLES["bank_txn"].fields]
 
 
-def apply_status(bank: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Every distinct bank line with sync and legacy status after a run's outcomes.
+def status_changes(outcomes: DataFrame) -> DataFrame:
+    """New (sync_status, legacy_status) per line from a run's outcomes.
 
     ``outcomes`` has (txn_id, outcome) with outcome success, failure or
     excluded: status 1, 2 or 3, and the legacy column the same except that
-    3 is written as 2. Lines without an outcome keep both values.
+    3 is written as 2. A line with several outcomes takes excluded first,
+    then success, then failure.
     """
     rank = F.create_map(*[x for k, v in _OUTCOME_RANK.items() for x in (F.lit(k), F.lit(v))])
     code = F.create_map(*[x for k, v in _OUTCOME_CODE.items() for x in (F.lit(k), F.lit(v))])
-    best = outcomes.groupBy("txn_id").agg(F.max(F.struct(rank[F.col("outcome")].alias("r"), code[F.col("outcome")].alias("c"))).alias("_o"))
-    lines = bank.select(*BANK_COLUMNS).distinct().join(best, "txn_id", "left")
+    best = outcomes.groupBy("txn_id").agg(
+        F.max(F.struct(rank[F.col("outcome")].alias("r"), code[F.col("outcome")].alias("c"))).alias("_o")
+    )
     new = F.col("_o.c")
+    return best.select("txn_id", new.cast("int").alias("sync_status"), legacy_code(new).cast("int").alias("legacy_status"))
+
+
+def apply_status(bank: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every distinct bank line with sync and legacy status after a run's outcomes; others keep theirs."""
+    changes = status_changes(outcomes).select(
+        "txn_id", F.col("sync_status").alias("_s"), F.col("legacy_status").alias("_l"), F.lit(True).alias("_hit")
+    )
+    lines = bank.select(*BANK_COLUMNS).distinct().join(changes, "txn_id", "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
     return lines.select(
         *[
-            F.when(new.isNotNull(), new).otherwise(F.col("sync_status")).cast("int").alias("sync_status")
-            if c == "sync_status"
-            else F.when(new.isNotNull(), legacy_code(new)).otherwise(F.col("legacy_status")).cast("int").alias("legacy_status")
-            if c == "legacy_status"
+            F.when(hit, F.col("_s")).otherwise(F.col("sync_status")).alias("sync_status") if c == "sync_status"
+            else F.when(hit, F.col("_l")).otherwise(F.col("legacy_status")).alias("legacy_status") if c == "legacy_status"
             else F.col(c)
             for c in BANK_COLUMNS
         ]
     )
 
 
+# Keys of the tables that runs update in place through change sets.
+TABLE_KEYS = {
+    "bank_txn": ["txn_id"],
+    "pay_bill": ["kind", "bill_id"],
+    "claim": ["claim_id"],
+    "claim_detail": ["detail_id"],
+    "purchase_order": ["po_id"],
+}
+
+
 def current_table(tables: Tables, store: TableStore, name: str) -> DataFrame:
-    """The newest committed version in the store, else the input table."""
-    if store.latest(name) is not None:
-        return store.read(name)
-    return tables[name]
+    """The table as of now: the store's latest version (else the input) with committed change sets applied."""
+    return store.current(name, tables[name], TABLE_KEYS[name])
 
 
 def _log_ids(rows: DataFrame, tables: Tables, store: TableStore, order: list[str]) -> DataFrame:
@@ -139,7 +158,7 @@ def run_scheduled_bank_sync(
         outcomes = attempts.select(
             "txn_id", F.when(F.col("success"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("outcome")
         ).unionByName(routes.where(F.col("route") == ROUTE_EXCLUDE).select("txn_id", F.lit(EXCLUDE).alias("outcome")))
-        store.write_version("bank_txn", apply_status(bank, outcomes))
+        store.append_changes("bank_txn", status_changes(outcomes))
         store.mark(run_id, "status")
     return routes.select("txn_id", "bill_no", "route", route_status_after().alias("status_after"))
 
@@ -172,7 +191,7 @@ def run_manual_bank_sync(
         outcomes = attempts.select(
             "txn_id", F.when(F.col("success"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("outcome")
         )
-        store.write_version("bank_txn", apply_status(bank, outcomes))
+        store.append_changes("bank_txn", status_changes(outcomes))
         store.mark(run_id, "status")
     return gate.select(
         "txn_id",

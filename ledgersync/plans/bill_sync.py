@@ -1,4 +1,7 @@
-"""Scheduled and manual payment/refund sync runs: advance the bill's workflow, log, write status 1 or 2."""
+"""Scheduled and manual payment/refund sync runs: advance the bill's workflow, log, write status 1 or 2.
+
+Statuses are committed as change sets of the bill table (only the called
+bills), never as a rewrite of the whole table."""
 
 from __future__ import annotations
 
@@ -30,17 +33,12 @@ from .delivery import Transport, deliver_outbox
 BILL_COLUMNS = [f.name for f in TABLES["pay_bill"].fields]
 
 
-def apply_bill_status(pay_bill: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Bills with status 1 for an ok call and 2 otherwise; bills without a call are untouched."""
+def bill_status_changes(outcomes: DataFrame) -> DataFrame:
+    """New sync status per called bill: 1 when a call was ok, else 2."""
     best = outcomes.groupBy("kind", "bill_id").agg(F.max(F.col("outcome") == OK).alias("_ok"))
-    bills = pay_bill.select(*BILL_COLUMNS).join(best, ["kind", "bill_id"], "left")
-    status = (
-        F.when(F.col("_ok"), F.lit(SYNCED))
-        .when(F.col("_ok").isNotNull(), F.lit(FAILED))
-        .otherwise(F.col("sync_status"))
-        .cast("int")
+    return best.select(
+        "kind", "bill_id", F.when(F.col("_ok"), F.lit(SYNCED)).otherwise(F.lit(FAILED)).cast("int").alias("sync_status")
     )
-    return bills.select(*[status.alias(c) if c == "sync_status" else F.col(c) for c in BILL_COLUMNS])
 
 
 def workflow_attempts(requests: DataFrame, transport_factory, run_id: str, partitions: int | None) -> DataFrame:
@@ -61,7 +59,7 @@ def _log_and_write(tables: Tables, store: TableStore, bills: DataFrame, attempts
     log_rows = sync_log_rows(attempts.withColumn("bill_no", F.col("process_id")), "workflow", cfg)
     append_log(tables, store, log_rows, run_id, order=["bill_no", "request"])
     if not store.step_done(run_id, "status"):
-        store.write_version("pay_bill", apply_bill_status(bills, attempts.select("kind", "bill_id", "outcome")))
+        store.append_changes("pay_bill", bill_status_changes(attempts.select("kind", "bill_id", "outcome")))
         store.mark(run_id, "status")
 
 

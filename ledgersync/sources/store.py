@@ -1,10 +1,16 @@
 """A folder of versioned Parquet tables, runs and append-only logs.
 
-Plain Parquet has no UPDATE or MERGE, so every changed table is written as
-a new version folder ``<root>/<name>/v000001``. A version counts only once
-Spark's job commit has written its ``_SUCCESS`` marker, so a crashed write
-is never read. Append-only tables (the delivery log) are written with
-``mode("append")`` partitioned by date and never rewritten.
+Plain Parquet has no UPDATE or MERGE. A table that is replaced is written
+as a new version folder ``<root>/<name>/v000001``. A table whose rows are
+updated in small numbers (sync statuses of a huge bank table) gets change
+sets instead: each run commits only the changed rows under
+``<root>/<name>/changes/c000001``, readers apply the newest change per key
+over the latest full version, and ``compact`` folds the changes into a new
+full version (its folder records the last change set it contains). A
+version or change set counts only once Spark's job commit has written its
+``_SUCCESS`` marker, so a crashed write is never read. Append-only tables
+(the delivery log) are written with ``mode("append")`` partitioned by
+date and never rewritten.
 
 The root is a shared folder (HDFS, object store or, in tests, a local
 folder); paths go through the Hadoop file system of the session.
@@ -12,9 +18,11 @@ folder); paths go through the Hadoop file system of the session.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _COMMITTED = "_SUCCESS"
 
@@ -51,36 +59,95 @@ class TableStore:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/v{version:06d}"
 
-    def versions(self, name: str) -> list[int]:
-        out = []
+    _VERSION = re.compile(r"^v(\d+)(?:\.c(\d+))?$")
+
+    def _version_folders(self, name: str) -> dict[int, tuple[str, int]]:
+        """version -> (folder, last change set folded into it)"""
+        out = {}
         for child in self._children(self.table_dir(name)):
-            if child.startswith("v") and child[1:].isdigit():
-                v = int(child[1:])
-                if self.committed(self.version_path(name, v)):
-                    out.append(v)
-        return sorted(out)
+            m = self._VERSION.match(child)
+            if m and self.committed(f"{self.table_dir(name)}/{child}"):
+                out[int(m.group(1))] = (child, int(m.group(2) or 0))
+        return out
+
+    def versions(self, name: str) -> list[int]:
+        return sorted(self._version_folders(name))
 
     def latest(self, name: str) -> int | None:
         vs = self.versions(name)
         return vs[-1] if vs else None
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        v = self.latest(name) if version is None else version
-        if v is None:
+        folders = self._version_folders(name)
+        v = max(folders) if version is None and folders else version
+        if v is None or v not in folders:
             raise FileNotFoundError(f"no committed version of {name} in {self.root}")
-        return self.spark.read.parquet(self.version_path(name, v))
+        return self.spark.read.parquet(f"{self.table_dir(name)}/{folders[v][0]}")
 
-    def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                      folded_changes: int = 0) -> int:
         """Write df as the next version; the version is visible once Spark commits the job."""
+        existing = {c for c in self._children(self.table_dir(name)) if self._VERSION.match(c)}
         v = (self.latest(name) or 0) + 1
-        while self.exists(self.version_path(name, v)):
+        while any(self._VERSION.match(c).group(1) == f"{v:06d}" for c in existing):
             v += 1  # an uncommitted attempt left a folder behind; never overwrite it
+        folder = f"v{v:06d}" + (f".c{folded_changes:06d}" if folded_changes else "")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(name, v))
+        writer.parquet(f"{self.table_dir(name)}/{folder}")
         return v
 
+    # -- change sets -----------------------------------------------------------
+    def _change_path(self, name: str, seq: int) -> str:
+        return f"{self.table_dir(name)}/changes/c{seq:06d}"
+
+    def change_sets(self, name: str) -> list[int]:
+        out = []
+        for child in self._children(f"{self.table_dir(name)}/changes"):
+            if child.startswith("c") and child[1:].isdigit() and self.committed(self._change_path(name, int(child[1:]))):
+                out.append(int(child[1:]))
+        return sorted(out)
+
+    def append_changes(self, name: str, df: DataFrame) -> int:
+        """Commit changed rows of a table as the next change set."""
+        taken = {c for c in self._children(f"{self.table_dir(name)}/changes")}
+        seq = (max(self.change_sets(name), default=0)) + 1
+        while f"c{seq:06d}" in taken:
+            seq += 1
+        df.withColumn("_change", F.lit(seq)).write.mode("errorifexists").parquet(self._change_path(name, seq))
+        return seq
+
+    def current(self, name: str, base: DataFrame, key) -> DataFrame:
+        """The table as of now: latest full version (else ``base``) with newer change sets applied.
+
+        Each change set holds the key and the changed columns; for a key the
+        newest change wins. Change sets are small next to the table, so the
+        newest change per key is computed first and joined once.
+        """
+        folders = self._version_folders(name)
+        folded = 0
+        if folders:
+            folder, folded = folders[max(folders)]
+            base = self.spark.read.parquet(f"{self.table_dir(name)}/{folder}")
+        seqs = [s for s in self.change_sets(name) if s > folded]
+        if not seqs:
+            return base
+        keys = [key] if isinstance(key, str) else list(key)
+        changes = self.spark.read.parquet(*[self._change_path(name, s) for s in seqs])
+        changed = [c for c in changes.columns if c not in keys and c != "_change"]
+        newest = changes.groupBy(*keys).agg(F.max(F.struct("_change", *changed)).alias("_n"))
+        joined = base.join(newest, keys, "left")
+        return joined.select(
+            *[F.when(F.col("_n").isNotNull(), F.col(f"_n.{c}")).otherwise(F.col(c)).alias(c) if c in changed else F.col(c)
+              for c in base.columns]
+        )
+
+    def compact(self, name: str, base: DataFrame, key) -> int:
+        """Fold all committed change sets into a new full version."""
+        last = max(self.change_sets(name), default=0)
+        return self.write_version(name, self.current(name, base, key), folded_changes=last)
+
     # -- append-only logs --------------------------------------------------
     def log_path(self, name: str) -> str:
         return f"{self.table_dir(name)}/log"

@@ -40,7 +40,8 @@ def test_scheduled_sync_writes_statuses_logs_once_and_never_resends(spark, scrat
     store = TableStore(spark, scratch)
     first = {r.txn_id: (r.route, r.status_after) for r in run_scheduled_bank_sync(t, store, answer_by_parity()).collect()}
     assert first[7] == ("exclude", 3) and first[3] == ("hold", 0) and first[2] == ("send", None)
-    after = {r.txn_id: (r.sync_status, r.legacy_status) for r in store.read("bank_txn").collect()}
+    assert store.change_sets("bank_txn") == [1] and store.versions("bank_txn") == []
+    after = {r.txn_id: (r.sync_status, r.legacy_status) for r in store.current("bank_txn", t.bank_txn, "txn_id").collect()}
     assert after[2] == (1, 1) and after[1] == (2, 2) and after[5] == (2, 2) and after[7] == (3, 2) and after[3] == (0, 0)
     log = store.read_log("sync_log")
     sent = [i for i, (route, _) in first.items() if route == "send"]
@@ -56,9 +57,9 @@ def test_resumed_run_reads_its_committed_steps(spark, scratch):
     t = Tables(spark, bank_txn=BANK, org=[{}], memo_filter=[{}])
     store = TableStore(spark, scratch)
     run_scheduled_bank_sync(t, store, answer_by_parity(), run_id="r1")
-    n_versions, n_log = len(store.versions("bank_txn")), store.read_log("sync_log").count()
+    n_changes, n_log = len(store.change_sets("bank_txn")), store.read_log("sync_log").count()
     run_scheduled_bank_sync(t, store, answer_by_parity(), run_id="r1")
-    assert len(store.versions("bank_txn")) == n_versions and store.read_log("sync_log").count() == n_log
+    assert len(store.change_sets("bank_txn")) == n_changes and store.read_log("sync_log").count() == n_log
 
 
 def _write_files(spark, folder, name, parts, first=0):
@@ -117,8 +118,9 @@ def test_claims_to_receipts_second_run_adds_nothing(spark, scratch):
     assert [(r.first_claim_id, r.n_claims, r.amount) for r in first] == [(1, 2, Decimal("100.00"))]
     links = store.read("receipt_source").collect()
     assert sorted((r.link_id, r.receipt_id, r.src_id) for r in links) == [(71, 701, 1), (72, 701, 2)]
-    assert {r.claim_id: r.doc_status for r in store.read("claim").collect()} == {1: "C", 2: "C", 3: "C"}
-    assert [r.account_id for r in store.read("claim_detail").collect()] == [1]
+    current = store.current("claim", t.claim, "claim_id")
+    assert {r.claim_id: r.doc_status for r in current.collect()} == {1: "C", 2: "C", 3: "C"}
+    assert [r.account_id for r in store.current("claim_detail", t.claim_detail, "detail_id").collect()] == [1]
     assert run_claims_to_receipts(t, store).count() == 0
 
 

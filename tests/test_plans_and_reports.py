@@ -68,6 +68,20 @@ def test_store_versions_and_resumable_steps(spark, scratch):
     assert store.run_step("r1", "s", build).count() == 2 and len(calls) == 1
 
 
+def test_change_sets_apply_newest_first_and_compact(spark, scratch):
+    store = TableStore(spark, scratch)
+    base = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (2, "b", 0), (3, "c", 0)], "k long, name string, s int")
+    store.append_changes("t", spark.createDataFrame([(1, 5), (2, 7)], "k long, s int"))
+    store.append_changes("t", spark.createDataFrame([(1, 6)], "k long, s int"))
+    now = sorted(tuple(r) for r in store.current("t", base, "k").collect())
+    assert now == [(1, "a", 6), (2, "b", 7), (2, "b", 7), (3, "c", 0)]
+    store.compact("t", base, "k")
+    assert store.versions("t") == [1]
+    store.append_changes("t", spark.createDataFrame([(3, 9)], "k long, s int"))
+    after = sorted(tuple(r) for r in store.current("t", base, "k").collect())
+    assert after == [(1, "a", 6), (2, "b", 7), (2, "b", 7), (3, "c", 9)]
+
+
 def test_cluster_settings_scale_with_the_input():
     from ledgersync.session import cluster_settings
 
