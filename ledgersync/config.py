@@ -40,6 +40,9 @@ class SyncConfig:
     as_of: dt.datetime | None = dt.datetime(2026, 10, 1, 8, 0, 0)
     # Upper bound on rows of a side that may be broadcast to every executor.
     broadcast_max_rows: int = 200_000
+    # True when the bank table holds one row per txn_id (for example the output
+    # of upsert_bank_txn); the jobs then skip the shuffle that drops copies.
+    inputs_unique: bool = False
 
     @property
     def allowed_org_codes(self) -> tuple[str, ...]:

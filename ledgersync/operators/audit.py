@@ -27,6 +27,7 @@ from ..functions.status import (
     sync_code,
     sync_status_label,
 )
+from ..functions.rows import drop_copies
 from ..functions.text import nz
 from ..sizing import bounded_broadcast
 from .bank import org_allowed, with_claimed_flag
@@ -37,15 +38,15 @@ def _i(c) -> F.Column:
     return F.coalesce(c, F.lit(False)).cast("int")
 
 
-def decode_status(bank: DataFrame) -> DataFrame:
+def decode_status(bank: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Readable document and sync status labels plus a synced flag, per distinct line."""
-    return bank.select(
+    return drop_copies(bank.select(
         "txn_id",
         doc_status_label("doc_status").alias("doc_status_label"),
         F.col("sync_status").alias("sync_status_raw"),
         sync_status_label("sync_status").alias("sync_status_label"),
         is_synced("sync_status").alias("is_synced"),
-    ).distinct()
+    ), cfg.inputs_unique)
 
 
 def last_sync_by_bill(sync_log: DataFrame) -> DataFrame:
@@ -53,9 +54,9 @@ def last_sync_by_bill(sync_log: DataFrame) -> DataFrame:
     return sync_log.groupBy("bill_no").agg(F.max("synced_at").alias("last_synced_at"))
 
 
-def latest_sync(bank: DataFrame, sync_log: DataFrame) -> DataFrame:
+def latest_sync(bank: DataFrame, sync_log: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each distinct line with the newest delivery-log time of its bill number."""
-    lines = bank.select("txn_id", "bill_no").distinct()
+    lines = drop_copies(bank.select("txn_id", "bill_no"), cfg.inputs_unique)
     return lines.join(last_sync_by_bill(sync_log), "bill_no", "left").select("txn_id", "bill_no", "last_synced_at")
 
 
@@ -96,7 +97,7 @@ def audit_all_orgs(bank: DataFrame, org: DataFrame, memo_filter: DataFrame, clai
         ),
         cfg.broadcast_max_rows,
     )
-    lines = bank.select(*_AUDIT_INPUT).distinct().join(orgs, "org_id", "left")
+    lines = drop_copies(bank.select(*_AUDIT_INPUT), cfg.inputs_unique).join(orgs, "org_id", "left")
     lines = _gates(lines, claim, claim_line, memo_filter, LIKE_V2, cfg)
     lines = lines.join(last_sync_by_bill(sync_log), "bill_no", "left")
     s = F.col("_s")
@@ -138,7 +139,7 @@ def audit_allowed_orgs(bank: DataFrame, org: DataFrame, memo_filter: DataFrame,
         org.where(org_allowed(cfg)).select("org_id", "org_code", F.lit(True).alias("_org_ok")),
         cfg.broadcast_max_rows,
     )
-    lines = bank.select(*_AUDIT_INPUT).distinct().join(orgs, "org_id", "inner")
+    lines = drop_copies(bank.select(*_AUDIT_INPUT), cfg.inputs_unique).join(orgs, "org_id", "inner")
     lines = _gates(lines, claim, claim_line, memo_filter, LIKE_V6, cfg)
     configured = F.broadcast(keywords_configured(memo_filter))
     spark = lines.sparkSession
@@ -220,7 +221,7 @@ def keyword_hit_counts(bank: DataFrame, memo_filter: DataFrame, cfg: SyncConfig
             & F.col("memo").isNotNull()
         )
         .select("txn_id", "memo")
-        .distinct()
+        .transform(lambda df: drop_copies(df, cfg.inputs_unique))
     )
     kws = like_keywords(memo_filter, allow_empty=True).withColumn("_rx", F.concat(F.lit("(?s)"), F.col("pattern")))
     pairs = keyword_pairs(lines, kws.select("keyword", "_rx"), "l.memo RLIKE r._rx", literal_anchor(F.col("keyword")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, SyncConfig
 from ..functions.dates import since
+from ..functions.rows import drop_copies
 from ..functions.status import APPROVED, SYNCED, is_active
 from ..functions.text import equals_ignore_case, has_text
 from ..sizing import bounded_broadcast
@@ -55,16 +56,16 @@ def allowed_orgs(org: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     return bounded_broadcast(org.where(org_allowed(cfg)).select("org_id", "org_code"), cfg.broadcast_max_rows)
 
 
-def since_date(bank: DataFrame, start=None) -> DataFrame:
+def since_date(bank: DataFrame, start=None, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bank lines with txn_ts on or after the start day's midnight (no bound when blank or bad)."""
-    return bank.where(since("txn_ts", start)).select("txn_id", "txn_ts").distinct()
+    return drop_copies(bank.where(since("txn_ts", start)).select("txn_id", "txn_ts"), cfg.inputs_unique)
 
 
 def excluded_counterparty(bank: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Flag lines whose counterparty equals an excluded name, ignoring case, NULL as ''."""
-    return bank.select(
+    return drop_copies(bank.select(
         "txn_id", "cp_name", equals_ignore_case("cp_name", cfg.excluded_names).alias("is_excluded")
-    ).distinct()
+    ), cfg.inputs_unique)
 
 
 def allowed_org_join(bank: DataFrame, org: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -72,7 +73,7 @@ def allowed_org_join(bank: DataFrame, org: DataFrame, cfg: SyncConfig = DEFAULT_
     orgs = bounded_broadcast(
         org.select("org_id", "org_code", org_allowed(cfg).alias("org_allowed")), cfg.broadcast_max_rows
     )
-    lines = bank.select("txn_id", "org_id").distinct()
+    lines = drop_copies(bank.select("txn_id", "org_id"), cfg.inputs_unique)
     return lines.join(orgs, "org_id", "left").select(
         "txn_id", "org_id", "org_code", F.coalesce(F.col("org_allowed"), F.lit(False)).alias("org_allowed")
     )
@@ -125,9 +126,10 @@ def with_claimed_flag(lines: DataFrame, claim: DataFrame, claim_line: DataFrame,
     )
 
 
-def unclaimed_txns(bank: DataFrame, claim: DataFrame, claim_line: DataFrame) -> DataFrame:
+def unclaimed_txns(bank: DataFrame, claim: DataFrame, claim_line: DataFrame,
+                   cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each distinct line with whether an approved claim cites its serial."""
-    lines = bank.select("txn_id", "serial_no").distinct()
+    lines = drop_copies(bank.select("txn_id", "serial_no"), cfg.inputs_unique)
     return with_claimed_flag(lines, claim, claim_line).select("txn_id", "serial_no", "is_claimed")
 
 
@@ -158,7 +160,7 @@ def bank_candidates(bank: DataFrame, org: DataFrame, claim: DataFrame, claim_lin
             & since("txn_ts", start)
         )
         .select(*cols)
-        .distinct()
+        .transform(lambda df: drop_copies(df, cfg.inputs_unique))
         .join(allowed_orgs(org, cfg).select("org_id"), "org_id", "left_semi")
     )
     out = [c for c in cols if c != "serial_no"] + (["serial_no"] if "serial_no" in extra_columns else [])
@@ -204,7 +206,7 @@ def manual_bank_gate(bank: DataFrame, org: DataFrame, claim: DataFrame, claim_li
     lines = (
         bank.select("txn_id", "bill_no", "org_id", "credit", "serial_no", "sync_status")
         .join(picked, "txn_id", "left_semi")
-        .distinct()
+        .transform(lambda df: drop_copies(df, cfg.inputs_unique))
     )
     orgs = allowed_orgs(org, cfg).select("org_id", F.lit(True).alias("_org_ok"))
     lines = lines.join(orgs, "org_id", "left")

@@ -175,9 +175,11 @@ def with_keyword_hit(lines: DataFrame, memo_filter: DataFrame, mode: str, out: s
     raise ValueError(f"unknown matching mode {mode!r}")
 
 
-def keyword_match(bank: DataFrame, memo_filter: DataFrame) -> DataFrame:
+def keyword_match(bank: DataFrame, memo_filter: DataFrame, inputs_unique: bool = False) -> DataFrame:
     """Three rows per distinct bank line: its keyword hit under each matching mode."""
-    lines = bank.select("txn_id", "memo").distinct()
+    lines = bank.select("txn_id", "memo")
+    if not inputs_unique:
+        lines = lines.distinct()
     for mode in MODES:
         lines = with_keyword_hit(lines, memo_filter, mode, out=f"hit_{mode}")
     return lines.select(

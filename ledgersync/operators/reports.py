@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, SyncConfig
 from ..functions.status import APPROVED, SYNCED, legacy_code, sync_status_label
+from ..functions.rows import drop_copies
 from ..functions.text import has_text
 from ..sizing import bounded_broadcast
 from .claims import IN_REVIEW
@@ -14,7 +15,7 @@ from .matching import active_keywords, keyword_pairs
 from .outbox import collection_success
 
 
-def status_log_mismatch(bank: DataFrame, sync_log: DataFrame) -> DataFrame:
+def status_log_mismatch(bank: DataFrame, sync_log: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines whose stored sync status disagrees with the delivery log or with the legacy column."""
     ok_bills = (
         sync_log.where(F.col("channel") == "collection")
@@ -24,7 +25,8 @@ def status_log_mismatch(bank: DataFrame, sync_log: DataFrame) -> DataFrame:
         .select("bill_no", F.lit(True).alias("has_success_log"))
         .distinct()
     )
-    lines = bank.select("txn_id", "bill_no", "sync_status", "legacy_status").distinct().join(ok_bills, "bill_no", "left")
+    lines = drop_copies(bank.select("txn_id", "bill_no", "sync_status", "legacy_status"), cfg.inputs_unique).join(
+        ok_bills, "bill_no", "left")
     s, legacy = F.col("sync_status"), F.col("legacy_status")
     has_log = F.coalesce(F.col("has_success_log"), F.lit(False))
     expected_legacy = legacy_code(s)
@@ -49,7 +51,8 @@ def bank_claim_coverage(bank: DataFrame, claim: DataFrame, claim_line: DataFrame
     per_serial = cites.join(live, "claim_id", "inner").groupBy("serial_no").agg(
         F.count(F.lit(1)).alias("n_claims"), F.sum("claimed_amount").alias("claimed_total")
     )
-    lines = bank.where((F.col("credit") > 0) & has_text("serial_no")).select("txn_id", "serial_no", "credit").distinct()
+    lines = drop_copies(bank.where((F.col("credit") > 0) & has_text("serial_no")).select("txn_id", "serial_no", "credit"),
+                        cfg.inputs_unique)
     out = lines.join(per_serial, "serial_no", "inner")
     total = F.coalesce(F.col("claimed_total"), F.lit(0))
     coverage = (
@@ -61,9 +64,9 @@ def bank_claim_coverage(bank: DataFrame, claim: DataFrame, claim_line: DataFrame
                       coverage.alias("coverage"))
 
 
-def duplicate_serials(bank: DataFrame) -> DataFrame:
+def duplicate_serials(bank: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Serials on two or more distinct transactions, with their extent and credit."""
-    lines = bank.where(has_text("serial_no")).select("txn_id", "serial_no", "credit").distinct()
+    lines = drop_copies(bank.where(has_text("serial_no")).select("txn_id", "serial_no", "credit"), cfg.inputs_unique)
     return (
         lines.groupBy("serial_no")
         .agg(
@@ -76,11 +79,11 @@ def duplicate_serials(bank: DataFrame) -> DataFrame:
     )
 
 
-def top_unsynced_counterparties(bank: DataFrame, n: int = 20) -> DataFrame:
+def top_unsynced_counterparties(bank: DataFrame, n: int = 20, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """The n counterparties with the most unsynced credited money (a top-k report)."""
     lines = bank.where(
         (F.col("sync_status").isNull() | (F.col("sync_status") == 0)) & (F.col("credit") > 0) & F.col("cp_name").isNotNull()
-    ).select("txn_id", "cp_name", "credit").distinct()
+    ).select("txn_id", "cp_name", "credit").transform(lambda df: drop_copies(df, cfg.inputs_unique))
     groups = lines.groupBy("cp_name").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("credit").alias("total_credit"))
     order = [F.desc("total_credit"), F.asc("cp_name")]
     top = groups.orderBy(*order).limit(n)
@@ -129,9 +132,9 @@ def keyword_sole_hits(send_lines: DataFrame, memo_filter: DataFrame) -> DataFram
     )
 
 
-def late_arrivals(bank: DataFrame, late_days: int = 7) -> DataFrame:
+def late_arrivals(bank: DataFrame, late_days: int = 7, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per transaction month: lines, lines modified more than late_days after the transaction, longest delay."""
-    lines = bank.select("txn_id", "txn_ts", "modified_at").distinct()
+    lines = drop_copies(bank.select("txn_id", "txn_ts", "modified_at"), cfg.inputs_unique)
     delay_us = F.expr("timestampdiff(MICROSECOND, txn_ts, modified_at)")
     return (
         lines.withColumn("_d", delay_us)
@@ -168,7 +171,8 @@ def unmatched_claim_serials(claim_line: DataFrame, bank: DataFrame) -> DataFrame
 def org_sync_summary(bank: DataFrame, org: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines and credit per org code and sync status label."""
     orgs = bounded_broadcast(org.select("org_id", "org_code"), cfg.broadcast_max_rows)
-    lines = bank.select("txn_id", "org_id", "sync_status", "credit").distinct().join(orgs, "org_id", "left")
+    lines = drop_copies(bank.select("txn_id", "org_id", "sync_status", "credit"), cfg.inputs_unique).join(
+        orgs, "org_id", "left")
     return lines.groupBy("org_code", sync_status_label("sync_status").alias("sync_status_label")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("credit").alias("total_credit")
     )
@@ -215,7 +219,7 @@ def sync_backlog_by_org(bank: DataFrame, org: DataFrame, cfg: SyncConfig = DEFAU
     """Per allowed active org and transaction week: lines by sync status and the credit still pending."""
     from .bank import allowed_orgs
 
-    lines = bank.select("txn_id", "org_id", "txn_ts", "sync_status", "credit").distinct().join(
+    lines = drop_copies(bank.select("txn_id", "org_id", "txn_ts", "sync_status", "credit"), cfg.inputs_unique).join(
         allowed_orgs(org, cfg), "org_id", "inner"
     )
     s = F.coalesce(F.col("sync_status"), F.lit(0))

@@ -99,3 +99,27 @@ def test_audit_has_one_row_per_distinct_line(spark, data_dir):
     audit = E.audit_all_orgs(spark, base)
     distinct_lines = spark.read.parquet(f"{base}/bank_txn.parquet").select("txn_id").distinct().count()
     assert audit.count() == audit.select("txn_id").distinct().count() == distinct_lines
+
+
+def test_unique_inputs_skip_the_copy_shuffle_with_the_same_result(spark, data_dir):
+    from ledgersync.config import DEFAULT_CONFIG
+    from ledgersync.operators.quality import upsert_bank_txn
+    from ledgersync.sources.tables import Tables as Inputs
+
+    t = Inputs(spark, str(data_dir / "odd"))
+    unique_bank = upsert_bank_txn(t.bank_txn, t.bank_txn).cache()
+    fast = DEFAULT_CONFIG.replace(inputs_unique=True)
+    for cfg in (DEFAULT_CONFIG, fast):
+        assert cfg.inputs_unique is (cfg is fast)
+
+    def run(cfg):
+        audit = A.audit_all_orgs(unique_bank, t.org, t.memo_filter, t.claim, t.claim_line, t.sync_log, cfg)
+        return audit, sorted(map(tuple, audit.collect()))
+
+    slow_plan, slow_rows = run(DEFAULT_CONFIG)
+    fast_plan, fast_rows = run(fast)
+    assert slow_rows == fast_rows
+    def aggregates(df):
+        return sum(1 for line in plan_of(df).splitlines() if line.startswith("(") and "HashAggregate" in line)
+
+    assert aggregates(fast_plan) < aggregates(slow_plan)
