@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only for a local-mode session without one."""
+    """The session's checkpoint folder; where none is set, a folder in the warehouse, which all executors share."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="ledgersync-ckpt-")
-        spark.sparkContext.setCheckpointDir(path)
-        return path
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def assign_ids(rows: DataFrame, order_cols: list[str], base, out: str = "new_id") -> DataFrame:

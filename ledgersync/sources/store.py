@@ -208,5 +208,5 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run, under the session's checkpoint folder."""
     from ..operators.ids import ensure_checkpoint_dir
 
-    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/ledgersync/{name}-{uuid.uuid4().hex[:12]}"
