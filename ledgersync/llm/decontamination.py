@@ -6,9 +6,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from .tables import read_table
 
@@ -204,13 +206,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.0
 def without_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.07) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
     for index in passage_indexes(benchmark, edit_share):
+        docs = docs.where(~_holds_passage(index)(F.col("text").cast("binary")))
+    return docs
 
-        @F.udf("boolean", useArrow=True)
-        def leaks(text, index=index):
-            return bool(text) and bool(index.matches([text]))
 
-        docs = docs.where(~leaks(F.col("text").cast("binary")))
-    return docs
+def _holds_passage(index: PassageIndex):
+    @F.pandas_udf(BooleanType())
+    def holds(texts: pd.Series) -> pd.Series:
+        out = np.zeros(len(texts), bool)
+        at = 0
+        for group in _groups(t or b"" for t in texts):
+            out[[at + text for text, *_ in index.matches(group)]] = True
+            at += len(group)
+        return pd.Series(out)
+
+    return holds
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

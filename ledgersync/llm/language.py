@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from .tables import read_table
 
@@ -140,34 +142,49 @@ def pooled(model: LanguageModel, texts: list[bytes], windows_at_once: int = 2048
     return np.add.reduceat(sums, firsts) / lengths[:, None]
 
 
-def _predictions(model: LanguageModel | None, bytes_at_once: int = 1 << 22):
-    def label(texts: list[bytes | None]) -> Iterator[tuple[str, float]]:
-        known = [i for i, t in enumerate(texts) if t and model and has_letter(t)]
-        out = [(UNKNOWN, 0.0)] * len(texts)
+def identify(model: LanguageModel | None, texts: Iterable[bytes | None], bytes_at_once: int = 1 << 22) -> Iterator[tuple[str, float]]:
+    """Language and score of each text."""
+
+    def answers(group: list[bytes | None]) -> list[tuple[str, float]]:
+        known = [i for i, t in enumerate(group) if t and model and has_letter(t)]
+        out = [(UNKNOWN, 0.0)] * len(group)
         if known:
-            for i, row in zip(known, pooled(model, [texts[i] for i in known]), strict=True):
+            for i, row in zip(known, pooled(model, [group[i] for i in known]), strict=True):
                 out[i] = (model.languages[int(row.argmax())], min(1.0, float(row.max())))
-        return iter(out)
+        return out
+
+    group: list[bytes | None] = []
+    size = 0
+    for text in texts:
+        group.append(text)
+        size += len(text or b"")
+        if size >= bytes_at_once:
+            yield from answers(group)
+            group, size = [], 0
+    yield from answers(group)
 
+
+def _predictions(model: LanguageModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple[str, float]] = []
-            group: list[bytes | None] = []
-            size = 0
-            for text in batch.column(1):
-                group.append(text.as_py())
-                size += len(group[-1] or b"")
-                if size >= bytes_at_once:
-                    out.extend(label(group))
-                    group, size = [], 0
-            out.extend(label(group))
+            out = list(identify(model, (t.as_py() for t in batch.column(1))))
             names, scores = pa.array([o[0] for o in out], pa.string()), pa.array([o[1] for o in out], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), names, scores], ["doc_id", "lang_pred", "score"])
 
     return run
 
 
-def held_out() -> F.Column:
+def language_column(model: LanguageModel | None, text: Column) -> Column:
+    """The predicted language of a text column, ``und`` where there is none."""
+
+    @F.pandas_udf(StringType())
+    def label(texts: pd.Series) -> pd.Series:
+        return pd.Series([name for name, _ in identify(model, texts)], dtype=object)
+
+    return label(text.cast("binary"))
+
+
+def held_out() -> Column:
     """True for the quarter of the documents that no model may learn from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 

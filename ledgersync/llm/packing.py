@@ -182,10 +182,14 @@ def pack(
     return queued.mapInArrow(_cut(list(supply), schedule, length, width), PIECES)
 
 
+def default_tokenizer() -> Path:
+    """The 50,257-id vocabulary in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
-    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack(read_table(spark, base_dir, "documents"), tokenizer)
+    pieces = pack(read_table(spark, base_dir, "documents"), default_tokenizer())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
     )
