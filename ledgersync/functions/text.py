@@ -56,14 +56,16 @@ def equals_ignore_case(c, names) -> Column:
 
 # T-SQL LIKE tokens: a bracketed character set, or any single character.
 _LIKE_TOKEN = r"(?s)\[[^\]]+\]|."
-_REGEX_META_IN_CLASS = r"([^\p{L}\p{N}\-])"
+_REGEX_META = r"([^\p{L}\p{N}])"
+# Members of a set: a range, or any single character.
+_SET_MEMBER = r"(?s).-.|."
 
 
 def like_to_regex(pattern) -> Column:
     """Translate a T-SQL LIKE fragment into a Java regular expression.
 
     ``%`` is any run, ``_`` one character, ``[..]`` one character of the set
-    (``[^..]`` one character outside it); everything else, backslash
+    (``[^..]`` one character outside it; a backward range such as ``z-a`` holds none); everything else, backslash
     included, is literal. The result is used with ``rlike`` (a find, not a
     full match), which gives the ``'%' + pattern + '%'`` semantics of the
     audit views. Case is significant. Callers add the DOTALL flag ``(?s)`` so
@@ -75,8 +77,22 @@ def like_to_regex(pattern) -> Column:
         inner = F.substring(t, 2, F.length(t) - 2)
         negated = inner.startswith("^") & (F.length(inner) > 1)
         set_body = F.when(negated, F.substring(inner, 2, F.length(inner) - 1)).otherwise(inner)
-        escaped_set = F.regexp_replace(set_body, _REGEX_META_IN_CLASS, r"\\$1")
-        bracket = F.concat(F.lit("["), F.when(negated, F.lit("^")).otherwise(F.lit("")), escaped_set, F.lit("]"))
+        members = F.regexp_extract_all(set_body, F.lit(_SET_MEMBER), 0)
+        first, last = (lambda m: F.substring(m, 1, 1)), (lambda m: F.substring(m, 3, 1))
+
+        def quoted(x: Column) -> Column:
+            return F.regexp_replace(x, _REGEX_META, r"\\$1")
+
+        # A range that runs backwards, such as z-a, holds no character.
+        members = F.filter(members, lambda m: (F.length(m) < 3) | (first(m) <= last(m)))
+        body = F.array_join(
+            F.transform(members, lambda m: F.when(F.length(m) < 3, quoted(m)).otherwise(F.concat(quoted(first(m)), F.lit("-"), quoted(last(m))))), ""
+        )
+        bracket = (
+            F.when(body != "", F.concat(F.lit("["), F.when(negated, F.lit("^")).otherwise(F.lit("")), body, F.lit("]")))
+            .when(negated, F.lit("."))
+            .otherwise(F.lit("(?!)"))
+        )
         return (
             F.when(t == "%", F.lit(".*"))
             .when(t == "_", F.lit("."))

@@ -12,7 +12,7 @@ then gets an anchor (the keyword itself, or the longest literal run of a
 LIKE pattern), memos are exploded into their distinct n-grams, and the two
 meet in an equi-join on (gram length, gram) followed by the exact test.
 Only patterns without any literal character (such as ``%`` or ``[Q3]``)
-still need a broadcast, and they are size-checked like the rest.
+are tested one by one, broadcast when they are few.
 """
 
 from __future__ import annotations
@@ -31,10 +31,6 @@ MODES = (LITERAL, LIKE_V2, LIKE_V6)
 MAX_BROADCAST_KEYWORDS = 10_000
 
 
-class TooManyKeywords(ValueError):
-    pass
-
-
 def with_exists_flag(left: DataFrame, right: DataFrame, condition: str, out: str) -> DataFrame:
     """Add ``out``: whether some row of ``right`` satisfies ``condition`` for the row.
 
@@ -76,14 +72,6 @@ def combined_pattern(patterns: DataFrame) -> DataFrame:
     )
 
 
-def _checked(df: DataFrame) -> DataFrame:
-    if not is_small(df, MAX_BROADCAST_KEYWORDS):
-        raise TooManyKeywords(
-            f"more than {MAX_BROADCAST_KEYWORDS} active keywords; split the keyword list"
-        )
-    return F.broadcast(df)
-
-
 # Longest gram used to meet memos and keyword anchors in the shuffle path.
 GRAM = 3
 
@@ -145,7 +133,7 @@ def anchored_pairs(lines: DataFrame, keywords: DataFrame, anchor, condition: str
 
 def _hits_without_broadcast(lines: DataFrame, keywords: DataFrame, anchor, condition: str, memo: str,
                             out: str, key: str = "txn_id") -> DataFrame:
-    """Flag lines through the n-gram path, plus a checked broadcast of anchorless patterns."""
+    """Flag lines through the n-gram path, plus the exact test of anchorless patterns."""
     hits = keyword_pairs(lines, keywords, condition, anchor, memo, key).select(key).distinct().withColumn(out, F.lit(True))
     return lines.join(hits, key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
 
@@ -197,13 +185,14 @@ def keyword_pairs(lines: DataFrame, keywords: DataFrame, condition: str, anchor=
 
     A small keyword side is broadcast (size checked). A larger one goes
     through the n-gram equi-join on ``anchor``; its anchorless keywords are
-    broadcast, after the same check.
+    tested against every line, whatever their number.
     """
     if is_small(keywords, MAX_BROADCAST_KEYWORDS):
         spark = lines.sparkSession
         return spark.sql(f"SELECT l.*, r.* FROM {{l}} l JOIN {{r}} r ON {condition}", l=lines, r=F.broadcast(keywords))
     if anchor is None:
-        raise TooManyKeywords(f"more than {MAX_BROADCAST_KEYWORDS} keywords without an anchor")
+        # Only the exact test is left for patterns without a literal character; Spark picks the join.
+        return lines.sparkSession.sql(f"SELECT l.*, r.* FROM {{l}} l JOIN {{r}} r ON {condition}", l=lines, r=keywords)
     anchored = anchored_pairs(lines, keywords, anchor, condition, memo, key)
     loose = keywords.withColumn("_anchor", anchor).where(F.length("_anchor") == 0).drop("_anchor")
     return anchored.unionByName(keyword_pairs(lines, loose, condition, None, memo, key))

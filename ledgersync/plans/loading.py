@@ -28,9 +28,8 @@ def run_validate_bank_txn(bank: DataFrame, org: DataFrame, store: TableStore, cf
 def run_upsert_bank_txn(extract: DataFrame, store: TableStore, name: str = "bank_txn") -> DataFrame:
     """Merge an extract into the store's current bank table and write the result as a new version."""
     spark = extract.sparkSession
-    if store.latest(name) is not None:
-        current = store.read(name)
-    else:
-        current = spark.createDataFrame([], TABLES["bank_txn"])
-    store.write_version(name, upsert_bank_txn(current, extract.select(*BANK_COLUMNS)))
+    # The new version holds all changes so far, so later reads don't apply them again over newer rows.
+    folded = max(store.change_sets(name), default=0)
+    current = store.current(name, spark.createDataFrame([], TABLES["bank_txn"]), "txn_id")
+    store.write_version(name, upsert_bank_txn(current, extract.select(*BANK_COLUMNS)), folded_changes=folded)
     return store.read(name)

@@ -110,9 +110,11 @@ class TableStore:
         return sorted(out)
 
     def append_changes(self, name: str, df: DataFrame) -> int:
-        """Commit changed rows of a table as the next change set."""
+        """Commit changed rows of a table as the next change set; without any, nothing is written."""
         taken = {c for c in self._children(f"{self.table_dir(name)}/changes")}
         seq = (max(self.change_sets(name), default=0)) + 1
+        if df.isEmpty():
+            return seq - 1
         while f"c{seq:06d}" in taken:
             seq += 1
         df.withColumn("_change", F.lit(seq)).write.mode("errorifexists").parquet(self._change_path(name, seq))
@@ -153,11 +155,27 @@ class TableStore:
         return f"{self.table_dir(name)}/log"
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Add rows to a log. Without rows nothing is written: a partitioned write would leave no file to read back."""
+        if df.isEmpty():
+            return
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.log_path(name))
 
+    def append_run(self, name: str, run_id: str, df: DataFrame) -> DataFrame:
+        """Add one run's rows to a log, once: a repeated run reads back what it wrote before."""
+        attempt = 0
+        while True:
+            path = f"{self.log_path(name)}/run={run_id}" + (f".{attempt}" if attempt else "")
+            if self.committed(path):
+                break
+            if not self.exists(path):
+                df.write.mode("errorifexists").parquet(path)
+                break
+            attempt += 1  # an interrupted attempt left a folder behind; never overwrite it
+        return self.spark.read.parquet(path)
+
     def read_log(self, name: str) -> DataFrame | None:
         path = self.log_path(name)
         if not self.exists(path):

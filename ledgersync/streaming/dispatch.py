@@ -12,6 +12,7 @@ examined again, so failed bank lines are not retried.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from ..config import DEFAULT_CONFIG, SyncConfig
 from ..functions.status import EXCLUDED, FAILED, SYNCED
 from ..operators.bank import ROUTE_EXCLUDE, ROUTE_HOLD, ROUTE_SEND, bank_candidates, route_candidates
 from ..operators.outbox import RECORD_INPUT, collection_outbox, collection_record, sync_log_rows
-from ..plans.bank_sync import append_log, collection_attempts
+from ..plans.bank_sync import EXCLUDE, FAILURE, SUCCESS, append_log, collection_attempts, status_changes
 from ..plans.delivery import Transport
 from ..schemas import TABLES
 from ..sources.store import TableStore
@@ -36,8 +37,9 @@ def _decided_ids(store: TableStore) -> DataFrame | None:
 
 
 def dispatch_batch(tables: Tables, store: TableStore, batch: DataFrame, epoch_id: int,
-                   transport_factory: Callable[[], Transport], cfg: SyncConfig, partitions: int | None) -> None:
-    run_id = f"dispatch-epoch-{epoch_id}"
+                   transport_factory: Callable[[], Transport], cfg: SyncConfig, partitions: int | None, stream: str = "") -> None:
+    """Route and send one micro-batch; ``stream`` names the checkpoint, since each counts its batches from 0."""
+    run_id = f"dispatch{stream}-epoch-{epoch_id}"
     if store.step_done(run_id, "done"):
         return
     lines = batch.select(*BANK_COLUMNS)
@@ -60,7 +62,7 @@ def dispatch_batch(tables: Tables, store: TableStore, batch: DataFrame, epoch_id
     )
     attempts = store.run_step(run_id, "attempts", lambda: collection_attempts(outbox, transport_factory, run_id, partitions))
     append_log(tables, store, sync_log_rows(attempts, "collection", cfg), run_id, order=["bill_no"])
-    if not store.step_done(run_id, "decisions"):
+    if not store.step_done(run_id, "status"):
         sent = attempts.select(
             "txn_id", F.lit(ROUTE_SEND).alias("route"),
             F.when(F.col("success"), F.lit(SYNCED)).otherwise(F.lit(FAILED)).alias("sync_status"),
@@ -68,8 +70,14 @@ def dispatch_batch(tables: Tables, store: TableStore, batch: DataFrame, epoch_id
         excluded = routes.where(F.col("route") == ROUTE_EXCLUDE).select(
             "txn_id", "route", F.lit(EXCLUDED).alias("sync_status")
         )
-        store.append("decisions", sent.unionByName(excluded).withColumn("epoch", F.lit(epoch_id)))
-        store.mark(run_id, "decisions")
+        store.append_run("decisions", run_id, sent.unionByName(excluded).withColumn("epoch", F.lit(epoch_id)))
+        # The bank table learns the outcome too, so that a scheduled run sends nothing again.
+        outcome = F.when(F.col("success"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE))
+        outcomes = attempts.select("txn_id", outcome.alias("outcome")).unionByName(
+            excluded.select("txn_id", F.lit(EXCLUDE).alias("outcome"))
+        )
+        store.append_changes("bank_txn", status_changes(outcomes))
+        store.mark(run_id, "status")
     held_ids = routes.where(F.col("route") == ROUTE_HOLD).select("txn_id")
     store.write_version("held", pending.join(held_ids, "txn_id", "left_semi"))
     store.mark(run_id, "done")
@@ -96,7 +104,7 @@ def run_stream_dispatch(
     stream = reader.parquet(bank_path)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        dispatch_batch(tables, store, batch, epoch_id, transport_factory, cfg, partitions)
+        dispatch_batch(tables, store, batch, epoch_id, transport_factory, cfg, partitions, f"-{zlib.crc32(checkpoint.encode()):08x}")
 
     query = (
         stream.writeStream.foreachBatch(handle)

@@ -116,12 +116,14 @@ def test_claims_to_receipts_second_run_adds_nothing(spark, scratch):
     store = TableStore(spark, scratch)
     first = run_claims_to_receipts(t, store).collect()
     assert [(r.first_claim_id, r.n_claims, r.amount) for r in first] == [(1, 2, Decimal("100.00"))]
-    links = store.read("receipt_source").collect()
+    links = store.read_log("receipt_source").collect()
     assert sorted((r.link_id, r.receipt_id, r.src_id) for r in links) == [(71, 701, 1), (72, 701, 2)]
     current = store.current("claim", t.claim, "claim_id")
     assert {r.claim_id: r.doc_status for r in current.collect()} == {1: "C", 2: "C", 3: "C"}
     assert [r.account_id for r in store.current("claim_detail", t.claim_detail, "detail_id").collect()] == [1]
-    assert run_claims_to_receipts(t, store).count() == 0
+    for _ in range(2):
+        assert run_claims_to_receipts(t, store).count() == 0
+    assert [store.read_log(n).count() for n in ("receipt", "receipt_line", "receipt_source")] == [1, 2, 2]
 
 
 def test_claim_stream_releases_when_the_pool_balances(spark, scratch, tmp_path):
