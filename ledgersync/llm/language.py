@@ -49,6 +49,29 @@ class Direction:
             state = fresh + update * (state - fresh)
             yield state
 
+    def logits(self, steps: np.ndarray) -> Iterator[np.ndarray]:
+        """This direction's share of the logits after each byte column, languages x windows.
+
+        The same steps as in ``states``, laid out by unit, which is twice as fast.
+        """
+        size = len(self.recurrent)
+        inputs, recurrent, output = (np.ascontiguousarray(w.T) for w in (self.inputs, self.recurrent, self.output))
+        state = np.zeros((size, steps.shape[1]), np.float32)
+        for column in steps:
+            gates = inputs.take(column, axis=1, mode="clip")
+            back = recurrent @ state
+            gates[: 2 * size] += back[: 2 * size]
+            both = np.tanh(gates[: 2 * size], out=gates[: 2 * size])
+            both += 1
+            both *= 0.5
+            fresh = gates[2 * size :]
+            fresh += both[size:] * back[2 * size :]
+            np.tanh(fresh, out=fresh)
+            state -= fresh
+            state *= both[:size]
+            state += fresh
+            yield output @ state
+
     def gradients(self, kept: list, states: np.ndarray, errors: np.ndarray) -> list[np.ndarray]:
         """Backpropagation through time; ``errors`` are the loss's slopes at the logits of each step."""
         size = len(self.recurrent)
@@ -76,15 +99,15 @@ class LanguageModel:
     bias: np.ndarray
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """Language probabilities at every byte; windows x WINDOW bytes give WINDOW x windows x languages."""
-        steps = np.ascontiguousarray(windows.T)
-        logits = np.stack([s @ self.ahead.output for s in self.ahead.states(steps)])
-        for t, state in zip(range(len(steps) - 1, -1, -1), self.behind.states(steps[::-1]), strict=True):
-            logits[t] += state @ self.behind.output
-        logits += self.bias
-        logits -= logits.max(axis=2, keepdims=True)
+        """Language probabilities at every byte; windows x WINDOW bytes give WINDOW x languages x windows."""
+        steps = windows.T.astype(np.intp)
+        logits = np.stack(list(self.ahead.logits(steps)))
+        for t, part in zip(range(len(steps) - 1, -1, -1), self.behind.logits(steps[::-1]), strict=True):
+            logits[t] += part
+        logits += self.bias[:, None]
+        logits -= logits.max(axis=1, keepdims=True)
         np.exp(logits, out=logits)
-        logits /= logits.sum(axis=2, keepdims=True)
+        logits /= logits.sum(axis=1, keepdims=True)
         return logits
 
 
@@ -138,7 +161,7 @@ def pooled(model: LanguageModel, texts: list[bytes], windows_at_once: int = 2048
     for at in range(0, len(windows), windows_at_once):
         there = model.probabilities(windows[at : at + windows_at_once])
         inside = np.arange(WINDOW)[:, None] < filled[at : at + windows_at_once]
-        sums[at : at + windows_at_once] = np.einsum("tbc,tb->bc", there, inside.astype(np.float32))
+        sums[at : at + windows_at_once] = np.einsum("tcb,tb->bc", there, inside.astype(np.float32))
     return np.add.reduceat(sums, firsts) / lengths[:, None]
 
 
@@ -181,7 +204,8 @@ def language_column(model: LanguageModel | None, text: Column) -> Column:
     def label(texts: pd.Series) -> pd.Series:
         return pd.Series([name for name, _ in identify(model, texts)], dtype=object)
 
-    return label(text.cast("binary"))
+    # Declared as varying so that Spark runs it once, however often the column is used.
+    return label.asNondeterministic()(text.cast("binary"))
 
 
 def held_out() -> Column:

@@ -163,6 +163,9 @@ def redacted(text):
     return None if text is None else redact(text, find_spans(text))
 
 
+redacted = redacted.asNondeterministic()
+
+
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data of every document, with the digests that audits compare."""
     return find_personal_data(read_table(spark, base_dir, "documents"))
