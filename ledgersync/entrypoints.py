@@ -19,8 +19,10 @@ from .operators import bills as P
 from .operators import claims as C
 from .operators import installments as I
 from .operators import matching as M
+from .operators import open_items as OI
 from .operators import outbox as O
 from .operators import reports as R
+from .operators import responses as RS
 from .operators.ids import assign_ids as _assign_ids
 from .operators.ids import max_id
 from .operators.release import sequential_batch_release as _sequential_batch_release
@@ -482,6 +484,60 @@ def upsert_bank_txn(spark, base_dir):
     return conform(out, "txn_id long, bill_no string, sync_status int, modified_at timestamp_ntz")
 
 
+# -- answers of the remote systems --------------------------------------------
+
+def parse_document_response(spark, base_dir):
+    return conform(
+        RS.parse_document_response(RS.latest_answers(_t(spark, base_dir).document_response)),
+        "doc_id long, step string, ok boolean, id long, number string, message string, retry boolean",
+    )
+
+
+def document_chain_outcome(spark, base_dir):
+    return conform(
+        RS.document_chain_outcome(RS.parse_document_response(RS.latest_answers(_t(spark, base_dir).document_response))),
+        "doc_id long, ok boolean, failed_step string, id long, number string, message string, next_step string, "
+        "next_payload string",
+    )
+
+
+def document_failure_causes(spark, base_dir):
+    return conform(
+        RS.document_failure_causes(_t(spark, base_dir).document_response),
+        "step string, cause string, n_documents long, last_at timestamp_ntz",
+    )
+
+
+def error_digest(spark, base_dir):
+    operations = _t(spark, base_dir).operation_message
+    ids = operations.select(F.col("operation_id").alias("op_id"))
+    return conform(RS.error_digest(RS.operation_texts(operations), ids, "operation failed"), "op_id long, message string")
+
+
+def resolve_request_id(spark, base_dir):
+    t = _t(spark, base_dir)
+    requests = t.payment_request.select(F.col("pay_request_id").alias("doc_id"), "process_no").distinct()
+    return conform(P.resolve_request_id(requests, t.workflow_request), "doc_id long, process_no string, request_id long, error string")
+
+
+# -- open items ---------------------------------------------------------------
+
+def unapplied_cash_aging(spark, base_dir):
+    t = _t(spark, base_dir)
+    return conform(
+        OI.unapplied_cash_aging(t.bank_txn, t.org, t.claim_line, t.receipt_source, CFG.run_time.date(), CFG),
+        "org_code string, currency string, bucket string, n_lines long, total_credit decimal(28,2), claimed_credit decimal(28,2)",
+    )
+
+
+def match_orphan_claims(spark, base_dir):
+    t = _t(spark, base_dir)
+    return conform(
+        OI.match_orphan_claims(t.claim, t.claim_line, t.receipt_source, t.bank_txn, CFG),
+        "claim_id long, n_candidates long, txn_id long, serial_no string",
+    )
+
+
 # -- streaming ----------------------------------------------------------------
 
 def stream_delivery_monitor(spark, base_dir):

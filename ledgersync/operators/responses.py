@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.jsontext import is_json_object
 from ..functions.text import has_text
 
 # Message code meaning "session lost": the call is retried once after a new login.
@@ -15,9 +16,24 @@ STEPS = ("save", "submit", "audit")
 # Full-width semicolon that joins operation messages.
 MESSAGE_SEPARATOR = "；"
 
+# Causes of failures that the API's answer does not name itself.
+NO_STATUS = "响应缺少 Result.ResponseStatus。"
+NO_ENTITY = "成功但无 SuccessEntitys，无法取得内码。"
 
-def parse_document_response(responses: DataFrame) -> DataFrame:
-    """Success, id, number, message and retry flag of each (doc_id, step, body) response.
+
+def latest_answers(document_response: DataFrame) -> DataFrame:
+    """The last answer to each document's step, as (doc_id, step, body, answered_at).
+
+    A call that is repeated after a lost session replaces the first answer.
+    """
+    last = F.max(F.struct("response_id", F.col("response").alias("body"), F.col("created_at").alias("answered_at")))
+    return document_response.groupBy(F.col("doc_key").alias("doc_id"), "step").agg(last.alias("last")).select(
+        "doc_id", "step", "last.body", "last.answered_at"
+    )
+
+
+def parse_document_response(responses: DataFrame, *extra: str) -> DataFrame:
+    """Success, id, number, message and retry flag of each (doc_id, step, body) response, with ``extra`` columns.
 
     The status lives at ``Result.ResponseStatus``; without it the call
     failed. A failed call reports its ``Errors`` joined by "; " (an empty
@@ -27,7 +43,7 @@ def parse_document_response(responses: DataFrame) -> DataFrame:
     """
     # Two parses per body: the status object as raw JSON text, then its fields.
     # Errors stays raw JSON text so that an empty array can still read "[]".
-    status = F.from_json("body", "Result struct<ResponseStatus: string>")["Result"]["ResponseStatus"]
+    status = F.when(is_json_object("body"), F.from_json("body", "Result struct<ResponseStatus: string>")["Result"]["ResponseStatus"])
     fields = F.from_json(
         status,
         "IsSuccess string, MsgCode string, Message string, Errors string, "
@@ -48,9 +64,9 @@ def parse_document_response(responses: DataFrame) -> DataFrame:
     has_entity = F.coalesce(F.size(entities) > 0, F.lit(False))
     ok = status.isNotNull() & F.coalesce(is_success, F.lit(False)) & has_entity
     failure_message = (
-        F.when(status.isNull(), F.lit("response has no Result.ResponseStatus"))
+        F.when(status.isNull(), F.lit(NO_STATUS))
         .when(~F.coalesce(is_success, F.lit(False)), F.coalesce(errors_text, message, status))
-        .otherwise(F.lit("succeeded without SuccessEntitys; no id returned"))
+        .otherwise(F.lit(NO_ENTITY))
     )
     return responses.select(
         "doc_id",
@@ -60,6 +76,7 @@ def parse_document_response(responses: DataFrame) -> DataFrame:
         F.when(ok, first["Number"]).alias("number"),
         F.when(ok, F.lit(None).cast("string")).otherwise(failure_message).alias("message"),
         F.coalesce(msg_code == SESSION_LOST, F.lit(False)).alias("retry"),
+        *extra,
     )
 
 
@@ -117,6 +134,32 @@ def document_chain_outcome(parsed: DataFrame) -> DataFrame:
     )
 
 
+def document_failure_causes(document_response: DataFrame) -> DataFrame:
+    """Per step and cause, how many documents the cause keeps from approval, and when it last did.
+
+    A document is blocked at its first step whose last answer failed; steps
+    without an answer are skipped.
+    """
+    answers = latest_answers(document_response).where(F.col("step").isin(*STEPS))
+    judged = parse_document_response(answers, "answered_at").where(~F.col("ok"))
+    order = F.array_position(F.array(*map(F.lit, STEPS)), F.col("step"))
+    first = judged.groupBy("doc_id").agg(F.min(F.struct(order.alias("o"), "step", "message", "answered_at")).alias("f"))
+    return first.groupBy(F.col("f.step").alias("step"), F.col("f.message").alias("cause")).agg(
+        F.count(F.lit(1)).alias("n_documents"), F.max("f.answered_at").alias("last_at")
+    )
+
+
+def operation_texts(operation_message: DataFrame) -> DataFrame:
+    """Result and validation messages of operations as (op_id, origin, pos, message) rows."""
+
+    def placed(column: str, origin: str):
+        texts = F.coalesce(column, F.array().cast("array<string>"))
+        return F.transform(texts, lambda m, i: F.struct(F.lit(origin).alias("origin"), i.alias("pos"), m.alias("message")))
+
+    both = F.concat(placed("results", "result"), placed("validations", "validation"))
+    return operation_message.select(F.col("operation_id").alias("op_id"), F.inline(both))
+
+
 def error_digest(messages: DataFrame, operations: DataFrame, default: str) -> DataFrame:
     """Per operation, its distinct non-blank messages, results before validations, joined by '；'.
 

@@ -166,6 +166,30 @@ TABLES: dict[str, T.StructType] = {
         ("qty", MONEY),
         ("price", MONEY),
     ),
+    "operation_message": _s(
+        ("operation_id", T.LongType()),
+        ("claim_id", T.LongType()),
+        ("step", T.StringType()),
+        ("is_success", T.BooleanType()),
+        ("results", T.ArrayType(T.StringType(), True)),
+        ("validations", T.ArrayType(T.StringType(), True)),
+        ("created_at", TS),
+    ),
+    "payment_request": _s(
+        ("pay_request_id", T.LongType()),
+        ("bill_no", T.StringType()),
+        ("process_no", T.StringType()),
+        ("org_id", T.LongType()),
+        ("created_at", TS),
+    ),
+    "workflow_request": _s(("request_id", T.LongType()), ("process_no", T.StringType())),
+    "document_response": _s(
+        ("response_id", T.LongType()),
+        ("doc_key", T.LongType()),
+        ("step", T.StringType()),
+        ("response", T.StringType()),
+        ("created_at", TS),
+    ),
 }
 
 

@@ -78,6 +78,19 @@ def test_document_responses(spark):
     assert got[5][3] == "m" and got[6][0] is False
 
 
+def test_failure_causes_count_each_document_once_at_its_first_failed_step(spark):
+    # Answers made up for the test.
+    ok = '{"Result":{"ResponseStatus":{"IsSuccess":true,"SuccessEntitys":[{"Id":1,"Number":"A"}]}}}'
+    locked = '{"Result":{"ResponseStatus":{"IsSuccess":false,"Errors":["locked","retry"]}}}'
+    lost = '{"Result":{"ResponseStatus":{"IsSuccess":false,"MsgCode":1,"Errors":[]}}}'
+    rows = [(1, 1, "save", ok), (2, 1, "submit", locked), (3, 1, "audit", lost), (4, 2, "submit", locked),
+            (5, 3, "save", lost), (6, 3, "save", ok), (7, 4, "save", "<html>"), (8, 5, "save", None), (9, 6, "save", lost)]
+    df = spark.createDataFrame(rows, "response_id long, doc_key long, step string, response string")
+    df = df.selectExpr("*", "timestamp_ntz '2026-01-01' + make_dt_interval(cast(response_id as int)) AS created_at")
+    got = {(r.step, r.cause): (r.n_documents, r.last_at.day) for r in RS.document_failure_causes(df).collect()}
+    assert got == {("submit", "locked; retry"): (2, 5), ("save", RS.NO_STATUS): (2, 9), ("save", "[]"): (1, 10)}
+
+
 def test_document_chain_keeps_saved_id_after_a_later_failure(spark):
     ok = '{"Result":{"ResponseStatus":{"IsSuccess":true,"SuccessEntitys":[{"Id":42,"Number":"AR1"}]}}}'
     bad = '{"Result":{"ResponseStatus":{"IsSuccess":false,"Message":"locked"}}}'
