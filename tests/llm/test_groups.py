@@ -1,7 +1,7 @@
 import numpy as np
 
 from ledgersync.llm.embeddings import link_vectors
-from ledgersync.llm.paragraphs import repeated_passages
+from ledgersync.llm.paragraphs import cut, repeated_passages
 
 
 def test_vector_links_match_all_cosines(spark):
@@ -38,3 +38,10 @@ def test_shared_passages_are_found_in_any_surroundings(spark):
     for i, r in got.items():
         assert len(set(texts[i][r.start : r.end].lower().split()) - set(passage.split())) <= 1
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_word_repeated_many_times_is_a_shared_passage():
+    # Texts made up for the test: the same word over and over, in other surroundings and numbers.
+    one, other = (cut([text.encode()], 2) for text in ("a b c d e f g " + "w " * 60 + "h i j k l m", "n o p q r s " + "w " * 90 + "t u v x y z"))
+    runs = [{tuple(b) for b, n in zip(found["bands"].tolist(), found["words"].tolist(), strict=True) if n >= 50} for found in (one, other)]
+    assert len(runs[0]) == 1 and runs[0] == runs[1]
