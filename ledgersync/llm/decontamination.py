@@ -18,6 +18,8 @@ from .tables import read_table
 Q = 8
 #: Items cut into passages of this many bytes or up to twice as many.
 PASSAGE = 80
+#: Passages of the shorter size also start every so many bytes: a quote of PASSAGE + STEP bytes holds a whole one.
+STEP = 32
 #: Zero bytes between texts, more than twice the edits that any passage may have.
 GAP = b"\0" * 64
 MATCHES = "doc_id long, item_id long, start long, end long, edits long"
@@ -39,6 +41,7 @@ class PassageIndex:
 
     items: np.ndarray
     passages: list[bytes]
+    offsets: np.ndarray
     edits: np.ndarray
     shared: np.ndarray
     grams: np.ndarray
@@ -49,13 +52,18 @@ class PassageIndex:
 
     @classmethod
     def build(cls, items: list[tuple[int, str]], edit_share: float, shortest: int) -> PassageIndex:
-        owners, passages = [], []
+        owners, passages, offsets, before = [], [], [], 0
         for item, text in items:
             folded = b" ".join((text or "").encode().translate(FOLD).split())
             if len(folded) >= shortest:
                 ends = np.linspace(0, len(folded), max(1, len(folded) // PASSAGE) + 1).astype(int)
-                passages += [folded[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-                owners += [item] * (len(ends) - 1)
+                rest = max(0, len(folded) - PASSAGE)
+                begins = np.linspace(0, rest, -(-rest // STEP) + 1).astype(int)
+                spans = sorted({*zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True), *((b, min(b + PASSAGE, len(folded))) for b in begins.tolist())})
+                passages += [folded[a:b] for a, b in spans]
+                owners += [item] * len(spans)
+                offsets += [before + a for a, _ in spans]
+                before += len(folded)
         lengths = np.array([len(p) for p in passages], np.int64)
         edits = np.minimum(lengths * edit_share, (lengths - Q) // Q).astype(np.int64)
         all_grams = [_grams(p) for p in passages] or [np.zeros(0, np.uint64)]
@@ -66,7 +74,7 @@ class PassageIndex:
         grams, starts = np.unique(flat[order], return_index=True)
         known = np.zeros(1 << max(10, int(len(grams)).bit_length() + 4), bool)
         known[_slots(grams, len(known).bit_length() - 1)] = True
-        return cls(np.array(owners, np.int64), passages, edits, lengths - Q + 1 - Q * edits, grams, np.append(starts, len(flat)), owner[order], place[order], known)
+        return cls(np.array(owners, np.int64), passages, np.array(offsets, np.int64), edits, lengths - Q + 1 - Q * edits, grams, np.append(starts, len(flat)), owner[order], place[order], known)
 
     def regions(self, text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
         """Passages and diagonals of the bands that share enough q-grams for an alignment within the budget.
@@ -93,19 +101,19 @@ class PassageIndex:
         bands = np.unique(np.concatenate(near))
         return bands // span, bands % span // 2 * 2 * half - bands % 2 * half - 2 * PASSAGE, 2 * half
 
-    def aligned(self, text: np.ndarray, owners: np.ndarray, diagonals: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    def aligned(self, text: np.ndarray, wanted: list[bytes], diagonals: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
         """Fewest edits of each passage against the text around its band, and where that alignment lies."""
         slack = int(self.edits.max())
         offsets = np.arange(width + 2 * slack + 1)
-        lengths = np.array([len(self.passages[o]) for o in owners])
-        passages = np.zeros((len(owners), lengths.max()), np.uint8)
-        for row, owner in enumerate(owners):
-            passages[row, : lengths[row]] = np.frombuffer(self.passages[owner], np.uint8)
+        lengths = np.array([len(w) for w in wanted])
+        passages = np.zeros((len(wanted), lengths.max()), np.uint8)
+        for row, passage in enumerate(wanted):
+            passages[row, : lengths[row]] = np.frombuffer(passage, np.uint8)
         first = diagonals - slack
         # Cost and start of the best alignment in one number, compared by cost first.
-        step = 1 << 12
-        best = np.broadcast_to(offsets, (len(owners), len(offsets))).astype(np.int64)
-        edits, ends, starts = (np.zeros(len(owners), np.int64) for _ in range(3))
+        step = 1 << 24
+        best = np.broadcast_to(offsets, (len(wanted), len(offsets))).astype(np.int64)
+        edits, ends, starts = (np.zeros(len(wanted), np.int64) for _ in range(3))
         for i in range(passages.shape[1]):
             there = np.clip(first[:, None] + i + offsets, 0, len(text) - 1)
             across = best + step * (text[there] != passages[:, i, None])
@@ -118,6 +126,23 @@ class PassageIndex:
                 edits[done], starts[done], ends[done] = value // step, first[done] + value % step, first[done] + i + 1 + last
         return edits, starts, ends
 
+    def stretches(self, hits: dict[int, tuple[int, int, int]]) -> list[list]:
+        """Parts of an item that overlapping passages match in one place: bytes, diagonals from and to, edits if known."""
+        joined: list[list] = []
+        begin = end = last = 0
+        for owner, (edits, start, _) in sorted(hits.items()):
+            passage, offset = self.passages[owner], int(self.offsets[owner])
+            if joined and offset < end and abs(start - offset - last) <= self.edits.max():
+                part = joined[-1]
+                part[0] += passage[end - offset :]
+                same = part[3] == edits == 0 and start - offset == last
+                part[1:] = min(part[1], start - offset + begin), max(part[2], start - offset + begin), 0 if same else None
+            else:
+                begin, end = offset, 0
+                joined.append([passage, start, start, edits])
+            end, last = max(end, offset + len(passage)), start - offset
+        return joined
+
     def matches(self, texts: list[bytes]) -> list[tuple[int, int, int, int, int]]:
         """(text, item, start, end, edits) for each text and item that share a passage, as byte offsets."""
         if not self.passages:
@@ -130,21 +155,32 @@ class PassageIndex:
         found: dict[tuple[int, int], dict[int, tuple[int, int, int]]] = {}
         for at in range(0, len(owners), 1024):
             part = owners[at : at + 1024]
-            results = self.aligned(letters, part, diagonals[at : at + 1024], width)
+            results = self.aligned(letters, [self.passages[o] for o in part], diagonals[at : at + 1024], width)
             for owner, edits, start, end in zip(part.tolist(), *(r.tolist() for r in results), strict=True):
                 if edits <= self.edits[owner]:
                     text = int(np.searchsorted(begins, (start + end) // 2, side="right")) - 1
                     low, high = int(begins[text]), int(begins[text]) + len(texts[text])
-                    hit = (edits, max(start, low) - low, min(end, high) - low)
+                    hit = (edits, max(start, low), min(end, high))
                     passages = found.setdefault((text, int(self.items[owner])), {})
                     passages[owner] = min(passages.get(owner, hit), hit)
+        # Passages overlap, so the edits of what they match together are counted anew.
+        total = dict.fromkeys(found, 0)
+        parts = [(key, *part) for key, hits in found.items() for part in self.stretches(hits)]
+        for key, *_, edits in parts:
+            total[key] += edits or 0
+        parts = sorted((p for p in parts if p[-1] is None), key=lambda p: len(p[1]))
+        for at in range(0, len(parts), 256):
+            keys, wanted, lows, highs, _ = zip(*parts[at : at + 256], strict=True)
+            width = max(high - low for low, high in zip(lows, highs, strict=True))
+            for key, edits in zip(keys, self.aligned(letters, wanted, np.array(lows), width)[0].tolist(), strict=True):
+                total[key] += edits
         return [
-            (text, item, min(h[1] for h in hits.values()), max(h[2] for h in hits.values()), sum(h[0] for h in hits.values()))
+            (text, item, min(h[1] for h in hits.values()) - int(begins[text]), max(h[2] for h in hits.values()) - int(begins[text]), total[text, item])
             for (text, item), hits in sorted(found.items())
         ]
 
 
-def passage_indexes(benchmark: DataFrame, edit_share: float = 0.07, shortest: int = 32, block_chars: int = 1 << 24) -> list[PassageIndex]:
+def passage_indexes(benchmark: DataFrame, edit_share: float = 0.07, shortest: int = 32, block_chars: int = 1 << 22) -> list[PassageIndex]:
     """Index the benchmark's texts in blocks of bounded size, each small enough for every task to hold."""
     texts = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -188,8 +224,9 @@ def _search(index: PassageIndex):
 def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.07) -> DataFrame:
     """Benchmark items of which a document holds a passage, word for word or nearly so.
 
-    Items are cut into passages of 80 to 160 bytes; one passage within
-    ``edit_share`` edits per byte is a match. Case and kind of white space don't
+    Items are cut into passages of 80 to 160 bytes, and passages of 80 bytes also
+    start every 32 bytes or less, so that a quote need not begin or end where a cut
+    is. One passage within ``edit_share`` edits per byte is a match. Case and kind of white space don't
     count. Returns one row per document and item: doc_id, item_id, start and end
     (code points) of what matched, and its edits. Clean documents have no row, nor
     do null or empty texts. Items that are null or under 32 bytes are not searched

@@ -48,6 +48,17 @@ def test_matches_are_the_passages_within_the_edit_budget():
     assert got == expected and len(got) >= 12
 
 
+def test_partial_quotes_are_found_wherever_they_begin():
+    item = prose(random.Random(5), 40)[:239]
+    index = PassageIndex.build([(7, item)], 0.07, 32)
+    for start in range(0, 239 - 112):
+        quote = item[start : start + 112]
+        assert [m[:2] for m in index.matches([f"Before {quote} after".encode()])] == [(0, 7)]
+    # Each edit counts once, also where passages overlap.
+    changed = f"{item[20:100]}#{item[101:160]}{item[161:220]}"
+    assert [m[4] for m in index.matches([changed.encode()])] == [distance_in(item[20:220], changed)] == [2]
+
+
 def test_spans_and_clean_documents(spark):
     rng = random.Random(4)
     item = prose(rng, 15)
