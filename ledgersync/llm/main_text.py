@@ -41,9 +41,13 @@ AROUND_WORDS = frozenset(
     "disqus footer form header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination "
     "popup promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words of what readers wrote, which may be longer than the article.
+READER_WORDS = frozenset("comment comments disqus replies".split())
 CENTRES = frozenset(("main", "article"))
+#: Parts of a page's text above which a container is taken for the page itself: for words within a name, and for plain or reader words.
+MOST, NEARLY_ALL = 0.5, 0.9
 
-STATS = "host string, path string, text string, pages long, vector long, chars long"
+STATS = "host string, path string, text string, pages long, vector long, chars long, seen_a long, seen_b long, seen_c long"
 
 
 class Block(NamedTuple):
@@ -56,17 +60,20 @@ class Block(NamedTuple):
 
 def parse(page: str) -> tuple[list[Block], dict[str, int]]:
     """Text blocks of a page in order, and how often each container path occurs."""
-    blocks: list[Block] = []
+    lines: list[tuple[int, str, str]] = []
     seen: dict[str, int] = {}
-    # Open containers: name, path, set apart from the article, inside it.
-    stack = [("", "", False, False)]
+    # Open containers: name, path, number, inside the article.
+    stack = [("", "", 0, False)]
+    # All containers: the one around, characters, and the part of the page's text up to which it is not the article.
+    outer, chars, limits = [0], [0], [0.0]
     pieces: list[str] = []
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append(Block(stack[-1][1], stack[-1][2], text))
+            lines.append((stack[-1][2], stack[-1][1], text))
+            chars[stack[-1][2]] += len(text)
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -84,18 +91,32 @@ def parse(page: str) -> tuple[list[Block], dict[str, int]]:
                     del stack[depth:]
             elif not m["attributes"].endswith("/"):
                 words = " ".join(a or b or c for a, b, c in NAMED.findall(m["attributes"])).lower().split()
-                _, path, around, centre = stack[-1]
+                _, path, number, centre = stack[-1]
                 marks = {part for word in words for part in re.split(r"[-_]", word)}
                 # The article's own header holds its headline.
-                around = around or name in AROUND - ({"header"} if centre else set()) or not marks.isdisjoint(AROUND_WORDS)
+                if name in AROUND - {"form"} - ({"header"} if centre else set()):
+                    limit = 1.0
+                elif name in CENTRES or name == "body" or name != "form" and marks.isdisjoint(AROUND_WORDS):
+                    limit = 0.0
+                else:
+                    # "sidebar" is one, "has-sidebar" often a page with one.
+                    limit = MOST if marks.isdisjoint(READER_WORDS) and AROUND_WORDS.isdisjoint(words) else NEARLY_ALL
+                outer.append(number)
+                chars.append(0)
+                limits.append(limit)
                 path = f"{path}/{'.'.join([name, *words[:2]])}"
                 seen[path] = seen.get(path, 0) + 1
-                stack.append((name, path, around, centre or name in CENTRES or "main" in marks))
+                stack.append((name, path, len(outer) - 1, centre or name in CENTRES or "main" in marks))
         elif name or m["raw"]:
             finish()
     pieces.append(page[at:])
     finish()
-    return blocks, seen
+    for number in range(len(outer) - 1, 0, -1):
+        chars[outer[number]] += chars[number]
+    around = [False]
+    for number in range(1, len(outer)):
+        around.append(around[outer[number]] or 0 < chars[number] <= limits[number] * chars[0])
+    return [Block(path, around[number], text) for number, path, text in lines], seen
 
 
 def _slot_sizes(blocks: list[Block]) -> dict[str, int]:
@@ -126,17 +147,21 @@ def _token_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks, seen = parse(source)
             sizes = _slot_sizes(blocks)
             key = xxhash.xxh32_intdigest(source)
+            content = xxhash.xxh32_intdigest("\n".join(b.text for b in blocks))
+            marks = [1 << content // 63**i % 63 for i in range(3)]
             counts = {(path, None): n for path, n in seen.items()} | {("", None): 1}
             for block in blocks:
                 if not block.around and not CENTRES & {step.partition(".")[0] for step in block.path.split("/")}:
                     counts[block.path, block.text] = counts.get((block.path, block.text), 0) + 1
             for (path, text), n in counts.items():
-                total = sums.setdefault((host, path, text), [0, 0, 0])
+                total = sums.setdefault((host, path, text), [0] * 6)
                 total[0] += 1
                 total[1] += xxhash.xxh32_intdigest(f"{key}:{n}")
                 total[2] += 0 if text else sizes.get(path, 0)
-        columns = [[k[i] for k in sums] for i in range(3)] + [[v[i] for v in sums.values()] for i in range(3)]
-        kinds = [pa.string()] * 3 + [pa.int64()] * 3
+                for i, mark in enumerate(marks, 3):
+                    total[i] |= mark
+        columns = [[k[i] for k in sums] for i in range(3)] + [[v[i] for v in sums.values()] for i in range(6)]
+        kinds = [pa.string()] * 3 + [pa.int64()] * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [c.split()[0] for c in STATS.split(", ")])
 
 
@@ -146,16 +171,19 @@ def host_templates(pages: DataFrame, support: float = 0.05, fewest_pages: int =
     ``pages`` has ``host`` and ``html``. A class is valid when two or more tokens
     share its occurrence vector and at least ``support`` of the host's pages hold
     them, which also bounds a template's size. A text is constant when its class
-    holds a container too, on ``fewest_pages`` pages or more.
+    holds a container too, on pages with ``fewest_pages`` different contents or
+    more; copies of one page say nothing about what is constant. Contents are
+    counted by their marks in three bit sets, which never count too many.
     """
     tokens = pages.select("host", "html").mapInArrow(_token_stats, STATS).groupBy("host", "path", "text")
-    tokens = tokens.agg(*(F.sum(c).alias(c) for c in ("pages", "vector", "chars")))
+    contents = F.greatest(*(F.bit_count(F.bit_or(c)) for c in ("seen_a", "seen_b", "seen_c")))
+    tokens = tokens.agg(*(F.sum(c).alias(c) for c in ("pages", "vector", "chars")), contents.alias("contents"))
     same = Window.partitionBy("host", "pages", "vector")
     classed = tokens.withColumns({"members": F.count(F.lit(1)).over(same), "containers": F.count(F.when(F.col("text").isNull(), 1)).over(same)})
     root = tokens.where("path = '' AND text IS NULL").select("host", F.col("pages").alias("host_pages"), F.col("chars").alias("host_chars"))
     valid = classed.join(root, "host").where((F.col("members") > 1) & (F.col("pages") >= support * F.col("host_pages")))
     slot = F.when(F.col("text").isNull(), F.struct("path", "chars"))
-    constant = F.when((F.col("containers") > 0) & (F.col("pages") >= fewest_pages), F.struct("path", "text"))
+    constant = F.when((F.col("containers") > 0) & (F.col("contents") >= fewest_pages), F.struct("path", "text"))
     return valid.groupBy("host").agg(
         F.first("host_chars").alias("host_chars"),
         F.collect_list(slot).alias("slots"),

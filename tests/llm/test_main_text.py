@@ -1,6 +1,6 @@
 """The pages are made up for the tests."""
 
-from ledgersync.llm.main_text import extract_main_text
+from ledgersync.llm.main_text import extract_main_text, parse
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style><script>var a="</p>";</script></head><body>
 <div class="top-nav"><a href=/>Home</a></div><div id=cookie-notice>We use cookies</div>
@@ -19,3 +19,22 @@ def test_template_of_a_host_without_named_articles(spark):
         assert got[i] == (text, len(text))
     assert got[50] == got[51] == ("", 0) and got[52][0] == "H\nA b" and got[53][0] == "just text"
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_class_words_do_not_empty_a_page():
+    article = "<article class='share-me'><p>" + "the article " * 30 + "</article>"
+    for page in (
+        f"<body class='has-sidebar'>{article}<div class=sidebar>Links</div></body>",
+        f"<body><div class='page with-sidebar'><p>{'plain text ' * 30}</p><div class=sidebar>Links</div></div><p>Imprint</body>",
+    ):
+        assert [b.around for b in parse(page)[0]][:2] == [False, True]
+    sidebar = f"<body><div><p>{'short article ' * 5}</div><div class=sidebar><p>{'link ' * 30}</div></body>"
+    assert [b.around for b in parse(sidebar)[0]] == [False, True]
+    comments = f"<body><div><p>{'short article ' * 5}</div><div class=comments><p>{'long answer ' * 20}</div></body>"
+    assert [b.around for b in parse(comments)[0]] == [False, True]
+
+
+def test_copies_of_one_page_keep_their_text(spark):
+    page = "<body><div class=text><p>The same article on every copy.</div></body>"
+    pages = spark.createDataFrame([(i, f"http://copies.example/{i}", page) for i in range(8)], "page_id long, url string, html string")
+    assert {r.text for r in extract_main_text(pages).collect()} == {"The same article on every copy."}
