@@ -48,6 +48,18 @@ VALUES = {
     "secret": re.compile(r"\s?[:=]\s?[\"']?([A-Za-z0-9+/_-]{8,256})"),
 }
 
+#: Characters of an IBAN by country; elsewhere the checksum alone decides where it ends.
+IBAN_SIZES = {
+    **dict.fromkeys(("AT", "EE", "LT", "LU"), 20),
+    **dict.fromkeys(("CH", "HR", "LI", "LV"), 21),
+    **dict.fromkeys(("BG", "DE", "GB", "IE"), 22),
+    **dict.fromkeys(("CZ", "ES", "RO", "SE", "SK"), 24),
+    **dict.fromkeys(("FR", "GR", "IT", "MC", "SM"), 27),
+    **dict.fromkeys(("CY", "HU", "PL"), 28),
+    **dict.fromkeys(("DK", "FI", "NL"), 18),
+    **{"NO": 15, "BE": 16, "SI": 19, "PT": 25, "IS": 26, "TR": 26, "MT": 31},
+}
+
 
 def passes_luhn(digits: str) -> bool:
     total = 0
@@ -62,6 +74,17 @@ def is_iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+def iban_end(value: str) -> int:
+    """Where the IBAN that a value starts with ends, 0 without one; capitals and numbers may follow it after a blank.
+
+    The country's own size is tried first, then all groups from the longest value down.
+    """
+    ends = [len(value), *(i for i in range(len(value) - 1, 0, -1) if value[i] == " ")]
+    sizes = {end: end - value.count(" ", 0, end) for end in ends}
+    likely = sorted((end for end in ends if sizes[end] >= 15), key=lambda end: sizes[end] != IBAN_SIZES.get(value[:2]))
+    return next((end for end in likely if is_iban(value[:end])), 0)
+
+
 @cache
 def anchor_automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -111,9 +134,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                     spans["card"].append(m.span())
         elif at >= past[anchor]:
             m = LOGIN.match(text, at) if anchor == "login" else VALUES[anchor].match(text, last + 1)
-            if m and (anchor != "iban" or is_iban(m[1])):
-                spans[anchor].append(m.span(1))
-                past[anchor] = m.end(1)
+            size = 0 if not m else iban_end(m[1]) if anchor == "iban" else len(m[1])
+            if size:
+                spans[anchor].append((m.start(1), m.start(1) + size))
+                past[anchor] = m.start(1) + size
     return [(kind, *span) for kind, found in spans.items() for span in found]
 
 

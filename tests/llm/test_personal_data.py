@@ -33,6 +33,14 @@ def test_cued_kinds_and_redaction():
     assert redact("call +1 (555) 010-9999 now", find_spans("call +1 (555) 010-9999 now")) == "call [PHONE] now"
 
 
+def test_an_iban_ends_before_the_capitals_that_follow():
+    for number in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"):
+        for rest in ("", " BIC COBADEFFXXX", " BIC", " 12 EUR", ", BIC X"):
+            text = f"IBAN {number}{rest}"
+            assert [s for s in find_spans(text) if s[0] == "iban"] == [("iban", 5, 5 + len(number))], text
+    assert not [s for s in find_spans("IBAN DE88 3704 0044 0532 0130 00") if s[0] == "iban"]
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (None, "1.2.3.4", 0), (3, "9" * 100_000, 0)], "doc_id long, text string, n_ip int")
     got = {r.doc_id: (r.n_ip, r.spans) for r in find_personal_data(docs).collect()}
