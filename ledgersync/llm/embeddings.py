@@ -17,6 +17,8 @@ from .tables import checkpointed, read_table, written
 #: Vectors that one graph holds, and vectors that are searched for at once.
 SHARD = 2000
 SAMPLE = 20_000
+#: Sampled vectors for each centre, at least.
+PER_CENTRE = 20
 DEGREE = 16
 BEAM = 16
 
@@ -217,23 +219,43 @@ def _links(nodes: DataFrame, centre: np.ndarray, overlap: int, threshold: float)
     return written(pairs.distinct(), "links")
 
 
-def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float, asked: int = 200) -> float:
-    """Share of the true links of a bounded sample of vectors, by comparing it with all, that were found."""
-    sample = nodes.select("node", "vector").orderBy(F.xxhash64("node")).limit(asked).collect()
-    names, units = np.array([r["node"] for r in sample]), _matrix([r["vector"] for r in sample])
+def _compare(names: np.ndarray, units: np.ndarray, threshold: float):
+    """All true links of some vectors."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                there = batch.column(0).to_numpy()
-                row, column = np.nonzero(_matrix(batch.column(1).to_pylist()) @ units.T >= threshold)
-                row, column = row[there[row] != names[column]], column[there[row] != names[column]]
-                pairs = np.stack([there[row], names[column]])
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
+                there = part.column(0).to_numpy()
+                row, column = np.nonzero(_matrix(part.column(1).to_pylist()) @ units.T >= threshold)
+                other, asked = there[row], names[column]
+                other, asked = other[other != asked], asked[other != asked]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (asked, np.minimum(other, asked), np.maximum(other, asked))], ["asked", "a", "b"])
+
+    return run
 
-    true = nodes.select("node", "vector").mapInArrow(compare, "a long, b long").distinct()
-    total, found = true.join(links.withColumn("found", F.lit(1)), ["a", "b"], "left").agg(F.count(F.lit(1)), F.count("found")).first()
-    return found / total if total else 1.0
+
+def audit_recall(nodes: DataFrame, links: DataFrame, threshold: float, linked: int = 100, most: int = 12_800) -> float:
+    """Share of a vector's true links that were found, on average over sampled vectors that have any.
+
+    The sample is compared with all vectors. It grows until ``linked`` of its
+    vectors have links, or to ``most`` vectors, so that the work stays in proportion
+    to the table where hardly any vector has links. Every vector counts alike, so a
+    dense group doesn't hide what is lost elsewhere.
+    """
+    known = links.withColumn("found", F.lit(1))
+    seen, asked, total, recalls = 0, 2 * linked, 0, 0.0
+    while seen < asked and total < linked:
+        sample = nodes.select("node", "vector").orderBy(F.xxhash64("node"), "node").limit(asked).collect()[seen:]
+        if not sample:
+            break
+        names, units = np.array([r["node"] for r in sample]), _matrix([r["vector"] for r in sample])
+        true = nodes.select("node", "vector").mapInArrow(_compare(names, units, threshold), "asked long, a long, b long")
+        each = true.join(known, ["a", "b"], "left").groupBy("asked").agg((F.count("found") / F.count(F.lit(1))).alias("recall"))
+        vectors, found = each.agg(F.count(F.lit(1)), F.coalesce(F.sum("recall"), F.lit(0.0))).first()
+        seen, total, recalls = seen + len(sample), total + vectors, recalls + found
+        asked = min(4 * asked, most)
+    return recalls / total if total else 1.0
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.97) -> DataFrame:
@@ -256,8 +278,10 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     count = nodes.count()
     if not count:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_003)) < math.ceil(SAMPLE / count * 1_000_003)).limit(2 * SAMPLE)
-    centre = centres(_matrix([r["vector"] for r in sample.select("vector").collect()] or [nodes.first()["vector"]]), math.ceil(2 * count / SHARD))
+    shards = math.ceil(2 * count / SHARD)
+    wanted = max(SAMPLE, PER_CENTRE * shards)
+    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_003)) < math.ceil(wanted / count * 1_000_003)).limit(2 * wanted)
+    centre = centres(_matrix([r["vector"] for r in sample.select("vector").collect()] or [nodes.first()["vector"]]), shards)
     overlap = 2
     links = _links(nodes, centre, overlap, threshold)
     while overlap < len(centre) and audit_recall(nodes, links, threshold) < recall:

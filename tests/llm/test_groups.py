@@ -1,6 +1,6 @@
 import numpy as np
 
-from ledgersync.llm.embeddings import link_vectors
+from ledgersync.llm.embeddings import audit_recall, link_vectors
 from ledgersync.llm.paragraphs import cut, repeated_passages
 
 
@@ -22,6 +22,21 @@ def test_vector_links_match_all_cosines(spark):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+def test_recall_counts_rare_links_and_every_vector_alike(spark):
+    rng = np.random.default_rng(5)
+
+    def table(vectors):
+        return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>")
+
+    single = rng.normal(size=(900, 16))
+    none = spark.createDataFrame([], "a long, b long")
+    assert audit_recall(table(np.concatenate([single, single[:1] * 1.001 + 0.001])), none, 0.95) == 0
+    # A dense group whose links are all found, and as many vectors in pairs that are all lost.
+    dense = rng.normal(size=(1, 16)) + rng.normal(scale=0.001, size=(60, 16))
+    found = spark.createDataFrame([(a, b) for a in range(60) for b in range(a + 1, 60)], "a long, b long")
+    assert audit_recall(table(np.concatenate([dense, single[:30], single[:30] + 0.001])), found, 0.95) == 0.5
+
+
 def test_shared_passages_are_found_in_any_surroundings(spark):
     rng = np.random.default_rng(3)
 
