@@ -17,8 +17,8 @@ LEVELS = 256
 LARGEST = 2.0**52
 #: Residuals this small against the largest eigenvalue are rounding errors.
 TOLERANCE = 2e-14
-INNER_STEPS = 8
-SUBSPACE = 32
+INNER_STEPS = 6
+SUBSPACE = 64
 WHITENED = (
     "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 )
@@ -50,21 +50,23 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([_matrix(batch.column(0)).tobytes()], pa.binary())], ["block"])
 
 
-def _summed(blocks: DataFrame, size: int, of_block: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum of an array that is computed for each block; only the sum reaches the driver."""
+def _summed(blocks: DataFrame, size: int, of_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of an array that is computed for each block: each task sends its sum to one that adds them up."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added(batches: Iterator[pa.RecordBatch], part: Callable[[pa.Buffer], np.ndarray]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for block in batch.column(0):
-                part = of_block(np.frombuffer(block.as_buffer(), np.int64).reshape(-1, size)).ravel()
-                total = part if total is None else total + part
+            for value in batch.column(0):
+                total = part(value.as_buffer()) if total is None else total + part(value.as_buffer())
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sum"])
 
-    parts = blocks.mapInArrow(run, f"place long, value {kind}")
-    rows = parts.groupBy("place").agg(F.sum("value").alias("value")).collect()
-    return np.array([r.value for r in sorted(rows)])
+    kind = of_block(np.zeros((1, size), np.int64)).dtype
+    parts = blocks.mapInArrow(
+        lambda batches: added(batches, lambda b: of_block(np.frombuffer(b, np.int64).reshape(-1, size)).ravel()), "sum binary"
+    )
+    whole = parts.repartition(1).mapInArrow(lambda batches: added(batches, lambda b: np.frombuffer(b, kind)), "sum binary")
+    return np.frombuffer(whole.first()["sum"], kind)
 
 
 def _correction(residual: np.ndarray, locked: np.ndarray) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,7 +188,7 @@ def whiten(vectors: DataFrame, components: int = 4) -> DataFrame:
     size = len(rows.select("x").first().x) if first else 0
     if not size:
         return spark.createDataFrame([], WHITENED)
-    totals = _summed(blocks, size, lambda x: np.append(x.sum(axis=0), len(x)), "long")
+    totals = _summed(blocks, size, lambda x: np.append(x.sum(axis=0), len(x)))
     sums, n = totals[:-1], int(totals[-1])
     mean = sums / n
 
@@ -195,9 +197,9 @@ def whiten(vectors: DataFrame, components: int = 4) -> DataFrame:
             centred = x - mean
             return centred.T @ (centred @ columns)
 
-        return _summed(blocks, size, of_block, "double").reshape(columns.shape) / n
+        return _summed(blocks, size, of_block).reshape(columns.shape) / n
 
-    total = _summed(blocks, size, lambda x: np.square(x - mean).sum(axis=0), "double").sum() / n
+    total = _summed(blocks, size, lambda x: np.square(x - mean).sum(axis=0)).sum() / n
     if not total:
         return spark.createDataFrame([], WHITENED)
     values, directions = leading_eigenpairs(product, size, components)
