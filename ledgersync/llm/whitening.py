@@ -17,8 +17,8 @@ LEVELS = 256
 LARGEST = 2.0**52
 #: Residuals this small against the largest eigenvalue are rounding errors.
 TOLERANCE = 2e-14
-INNER_STEPS = 6
-SUBSPACE = 64
+INNER_STEPS = 4
+SUBSPACE = 96
 WHITENED = (
     "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 )
@@ -97,11 +97,16 @@ def _correction(residual: np.ndarray, locked: np.ndarray) -> Generator[np.ndarra
 
 
 def _corrections(product: Product, pairs: list[tuple[float, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-    """Solve the correction equations of several (shift, residual, locked vectors) side by side, a product a step."""
+    """Solve the correction equations of several (shift, residual, locked vectors) side by side, a product a step.
+
+    Returns the solutions, then all vectors that were multiplied on the way.
+    """
     solvers = [_correction(residual, locked) for _, residual, locked in pairs]
     asked = {i: next(solver) for i, solver in enumerate(solvers)}
     found: list[np.ndarray] = [np.zeros(0)] * len(pairs)
+    tried: list[np.ndarray] = []
     while asked:
+        tried += asked.values()
         images = product(np.column_stack(list(asked.values())))
         for column, (i, vector) in enumerate(list(asked.items())):
             try:
@@ -109,7 +114,7 @@ def _corrections(product: Product, pairs: list[tuple[float, np.ndarray, np.ndarr
             except StopIteration as done:
                 found[i] = done.value
                 del asked[i]
-    return found
+    return found + tried
 
 
 def _extended(basis: np.ndarray, more: list[np.ndarray]) -> np.ndarray:
@@ -131,11 +136,13 @@ def leading_eigenpairs(product: Product, size: int, count: int, seed: int = 7) -
     """The ``count`` largest eigenvalues, falling, and unit eigenvectors of a symmetric operator given by its products.
 
     Each outer step finds the best vectors of the subspace (Rayleigh-Ritz), locks
-    those whose residual is down to rounding errors, and adds a correction for
-    each of the others.
+    those whose residual is down to rounding errors, and adds corrections for the
+    others. A product reads the whole table whatever its number of columns, so as many
+    further vectors are corrected alongside, and the subspace takes in all inner steps.
     """
     count = min(count, size)
-    basis = _extended(np.zeros((size, 0)), list(np.random.default_rng(seed).normal(size=(min(size, 2 * count), size))))
+    width = min(2 * count, size)
+    basis = _extended(np.zeros((size, 0)), list(np.random.default_rng(seed).normal(size=(width, size))))
     images = product(basis)
     best = np.inf
     stalled = 0
@@ -144,25 +151,27 @@ def leading_eigenpairs(product: Product, size: int, count: int, seed: int = 7) -
         values, mix = np.linalg.eigh((small + small.T) / 2)
         order = np.argsort(-values)
         values, mix = values[order], mix[:, order]
-        vectors, residuals = basis @ mix[:, :count], images @ mix[:, :count] - basis @ mix[:, :count] * values[:count]
+        vectors = basis @ mix[:, :width]
+        residuals = images @ mix[:, :width] - vectors * values[:width]
         lengths = np.linalg.norm(residuals, axis=0)
         limit = TOLERANCE * max(abs(values[0]), np.finfo(float).tiny)
-        stalled = stalled + 1 if lengths.max() > best / 2 else 0
-        best = min(best, lengths.max())
-        if (lengths <= limit).all() or basis.shape[1] == size or (stalled >= 4 and best <= 50 * limit):
-            return values[:count], vectors
+        worst = lengths[:count].max()
+        stalled = stalled + 1 if worst > best / 2 else 0
+        best = min(best, worst)
+        if worst <= limit or basis.shape[1] == size or (stalled >= 4 and best <= 50 * limit):
+            return values[:count], vectors[:, :count]
         locked = vectors[:, lengths <= limit]
         pairs = []
         for i in np.flatnonzero(lengths > limit):
             beside = np.column_stack([locked, vectors[:, i]])
             left = residuals[:, i] - beside @ (beside.T @ residuals[:, i])
             pairs.append((values[i], left, beside))
-        if basis.shape[1] + count > max(SUBSPACE, 4 * count):
-            keep = mix[:, : 2 * count]
+        if basis.shape[1] + width * (INNER_STEPS + 1) > max(SUBSPACE, 8 * width):
+            keep = mix[:, : 2 * width]
             basis, images = basis @ keep, images @ keep
         fresh = _extended(basis, _corrections(product, pairs))
         if not fresh.shape[1]:
-            fresh = _extended(basis, list(np.random.default_rng(basis.shape[1]).normal(size=(count, size))))
+            fresh = _extended(basis, list(np.random.default_rng(basis.shape[1]).normal(size=(width, size))))
         basis, images = np.column_stack([basis, fresh]), np.column_stack([images, product(fresh)])
 
 
