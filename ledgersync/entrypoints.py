@@ -28,7 +28,13 @@ from .operators.ids import max_id
 from .operators.release import sequential_batch_release as _sequential_batch_release
 from .plans.installment_rebuild import run_replace_installments
 from .plans.loading import run_upsert_bank_txn, run_validate_bank_txn
-from .plans.reconciliation import run_build_receipts, run_claims_to_receipts
+from .plans.reconciliation import (
+    run_build_receipts,
+    run_claims_to_receipts,
+    run_settle_pooled_transfers,
+    run_settle_saved_claims,
+)
+from .plans.recovery import run_recover_sync_status
 from .sources import documents as D
 from .sources.store import TableStore, shared_folder
 from .sources.tables import Tables, scan_table as _scan_table
@@ -317,6 +323,32 @@ def build_receipts(spark, base_dir):
     )
 
 
+def settle_saved_claims(spark, base_dir):
+    """Receipts for the claims that are not approved yet, with the step that failed, if any."""
+    t = _t(spark, base_dir)
+    saved = t.claim.where(~F.coalesce(F.col("doc_status") == "C", F.lit(False)))
+    return conform(
+        run_settle_saved_claims(t, _store(spark, "settle_saved_claims"), saved, t.operation_message),
+        "first_claim_id long, n_claims long, amount decimal(28,2), failed_step string, receipt_status string, error string",
+    )
+
+
+def settle_pooled_transfers(spark, base_dir):
+    """Transfers of batches that never balance, each settled on its own serial number."""
+    t = _t(spark, base_dir)
+    return conform(
+        run_settle_pooled_transfers(t, _store(spark, "settle_pooled_transfers")),
+        "first_claim_id long, serial_no string, bank_amount decimal(18,2), n_claims long, claimed_sum decimal(28,2), status string",
+    )
+
+
+def recover_sync_status(spark, base_dir):
+    """Bank lines and bills whose status does not match the logged deliveries."""
+    t = _t(spark, base_dir)
+    return conform(run_recover_sync_status(t, _store(spark, "recover_sync_status")),
+                   "kind string, id long, old_status int, new_status int")
+
+
 def fill_receipt_bank_info(spark, base_dir):
     t = _t(spark, base_dir)
     info = C.claim_bank_info(t.claim_line, t.account_master, CFG)

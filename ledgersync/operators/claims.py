@@ -108,9 +108,9 @@ def batch_status(claimed_sum: Column, bank_amount: Column, n_missing: Column, to
     )
 
 
-def reconcile_batches(members: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def reconcile_batches(members: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG, key: tuple[str, ...] = tuple(BATCH_KEY)) -> DataFrame:
     """One row per batch key with members: count, exact decimal sum and status."""
-    agg = members.groupBy(*BATCH_KEY).agg(
+    agg = members.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_claims"),
         F.sum("claimed_amount").alias("claimed_sum"),
         (F.count(F.lit(1)) - F.count("claimed_amount")).alias("_missing"),
@@ -121,12 +121,23 @@ def reconcile_batches(members: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> D
     ).drop("_missing")
 
 
-def build_receipts(members: DataFrame, batches: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+def transfers_of_unbalanced_batches(members: DataFrame, batches: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The transfers that pool under one batch key and so never balance, each judged on its own serial number.
+
+    Splits the members of every batch that is over its bank amount or has a claim
+    without an amount. Columns as in ``reconcile_batches``, plus first_serial.
+    """
+    stuck = batches.where(F.col("status").isin(OVER, INVALID)).select(*BATCH_KEY)
+    return reconcile_batches(members.join(stuck, BATCH_KEY, "left_semi"), cfg, (*BATCH_KEY, "first_serial"))
+
+
+def build_receipts(members: DataFrame, batches: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG,
+                   key: tuple[str, ...] = tuple(BATCH_KEY)) -> DataFrame:
     """One receipt per complete batch (keyed by its lowest claim id); one row per member claim."""
     complete = batches.where(F.col("status") == COMPLETE).select(
-        *BATCH_KEY, F.col("first_claim_id").alias("receipt_key"), F.col("claimed_sum").alias("receipt_amount")
+        *key, F.col("first_claim_id").alias("receipt_key"), F.col("claimed_sum").alias("receipt_amount")
     )
-    return members.join(complete, BATCH_KEY, "inner").select(
+    return members.join(complete, list(key), "inner").select(
         "claim_id",
         "receipt_key",
         F.col("claimed_amount").alias("line_amount"),
@@ -203,14 +214,17 @@ def sync_claim_details(claim_detail: DataFrame, info: DataFrame) -> DataFrame:
 def advance_status(claim: DataFrame, failures: DataFrame | None = None) -> DataFrame:
     """Approve each saved claim: C stays, B is audited, anything else is submitted then audited.
 
+    Case does not matter, and an approved claim keeps its status as stored.
+
     ``failures`` (claim_id, step) names steps that fail; such a claim stops at
     its first failing step, keeps the status reached before it, and reports
     the step with its bill number.
     """
     doc = F.col("doc_status")
+    state = F.upper(doc)
     planned = (
-        F.when(doc == APPROVED, F.array().cast("array<string>"))
-        .when(doc == IN_REVIEW, F.array(F.lit("audit")))
+        F.when(state == APPROVED, F.array().cast("array<string>"))
+        .when(state == IN_REVIEW, F.array(F.lit("audit")))
         .otherwise(F.array(F.lit("submit"), F.lit("audit")))
     )
     c = claim.select("claim_id", "bill_no", "doc_status").withColumn("_planned", planned)
@@ -226,9 +240,10 @@ def advance_status(claim: DataFrame, failures: DataFrame | None = None) -> DataF
         F.slice("_planned", 1, (idx - 1).cast("int"))
     )
     new_status = (
-        F.when(F.col("_fail_step").isNull(), F.lit(APPROVED))
-        .when(F.col("_fail_step") == "submit", doc)
-        .otherwise(F.when(doc == APPROVED, doc).otherwise(F.lit(IN_REVIEW)))
+        F.when((state == APPROVED) | (F.col("_fail_step") == "submit"), doc)
+        .when(F.col("_fail_step").isNull(), F.lit(APPROVED))
+        .when(state == IN_REVIEW, doc)
+        .otherwise(F.lit(IN_REVIEW))
     )
     error = F.when(F.col("_fail_step").isNotNull(), F.concat_ws(" ", F.col("_fail_step"), F.col("bill_no")))
     return c.select(

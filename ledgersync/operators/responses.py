@@ -185,3 +185,38 @@ def error_digest(messages: DataFrame, operations: DataFrame, default: str) -> Da
     return operations.select("op_id").distinct().join(joined, "op_id", "left").select(
         "op_id", F.coalesce(F.col("_text"), F.lit(default)).alias("message")
     )
+
+
+#: Text for a failed step whose answer holds no usable message.
+STEP_FAILED = {"save": "保存失败", "submit": "提交失败", "audit": "审核失败"}
+#: Status of a receipt after the step before the failed one.
+STATUS_BEFORE = {"submit": "A", "audit": "B"}
+
+
+def receipt_steps(operation_message: DataFrame) -> DataFrame:
+    """The first failed step of each receipt that has one, and its distinct messages.
+
+    Returns claim_id (the receipt's lowest claim), failed_step and error. The last answer
+    to a step counts; steps without an answer have succeeded.
+    """
+    answer = F.struct("operation_id", "is_success", "results", "validations").alias("a")
+    rows = operation_message.where(F.col("step").isin(*STEPS)).select("claim_id", "step", answer)
+    last = rows.groupBy("claim_id", "step").agg(F.max_by("a", "a.operation_id").alias("a"))
+    order = F.array_position(F.array(*map(F.lit, STEPS)), F.col("step"))
+    failed = last.where(~F.col("a.is_success")).groupBy("claim_id").agg(F.min_by(F.struct("step", "a"), order).alias("f"))
+    none = F.array().cast("array<string>")
+    texts = F.concat(F.coalesce("f.a.results", none), F.coalesce("f.a.validations", none))
+    usable = F.array_distinct(F.filter(texts, lambda m: has_text(m)))
+    default = F.create_map(*[F.lit(x) for pair in STEP_FAILED.items() for x in pair])[F.col("f.step")]
+    return failed.select(
+        "claim_id",
+        F.col("f.step").alias("failed_step"),
+        F.when(F.size(usable) > 0, F.array_join(usable, MESSAGE_SEPARATOR)).otherwise(default).alias("error"),
+    )
+
+
+def reached_status(failed_step: str):
+    """Status that a receipt keeps: C, or the one before the failed step; NULL if it was not saved."""
+    step = F.col(failed_step)
+    before = F.create_map(*[F.lit(x) for pair in STATUS_BEFORE.items() for x in pair])[step]
+    return F.when(step.isNull() | (step == ""), F.lit("C")).otherwise(before)

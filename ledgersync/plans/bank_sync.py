@@ -3,14 +3,15 @@
 Each run is a sequence of steps whose results are written to the store
 before the next step reads them:
 
-``routes`` -> ``outbox`` -> ``attempts`` (the only step with network I/O)
--> delivery-log append -> new ``bank_txn`` version.
+``routes`` -> ``outbox`` -> deliveries (the only step with network I/O)
+-> delivery-log append -> new statuses of ``bank_txn``.
 
 A run that stops can be resumed with the same run id: committed steps are
-read back instead of recomputed, so no request is sent twice. A later run
-never re-sends a line because delivered, failed and excluded lines carry
-status 1, 2 or 3 in the bank table's newest change set and are no longer
-candidates. Only the changed statuses are written, never the whole table.
+read back instead of recomputed, and the delivery journal sends only what it
+lacks. Any other run first settles what an interrupted one has sent. It never
+re-sends a line, because delivered, failed and excluded lines carry status 1, 2
+or 3 in the bank table's newest change set and are no longer candidates. Only
+the changed statuses are written, never the whole table.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, SyncConfig
 from ..functions.status import EXCLUDED, FAILED, SYNCED, legacy_code
 from ..operators.bank import ROUTE_EXCLUDE, ROUTE_HOLD, ROUTE_SEND, bank_candidates, manual_bank_gate, route_candidates
-from ..operators.ids import assign_ids, max_id
+from ..operators.ids import assign_ids
 from ..operators.outbox import RECORD_INPUT, collection_outbox, collection_record, collection_success, sync_log_rows
 from ..schemas import TABLES
 from ..sources.store import TableStore
 from ..sources.tables import Tables
 from .delivery import Transport, deliver_outbox
+from .journal import DeliveryJournal
 
 SUCCESS, FAILURE, EXCLUDE = "success", "failure", "excluded"
 
@@ -83,37 +85,63 @@ TABLE_KEYS = {
 }
 
 
-def current_table(tables: Tables, store: TableStore, name: str) -> DataFrame:
-    """The table as of now: the store's latest version (else the input) with committed change sets applied."""
-    return store.current(name, tables[name], TABLE_KEYS[name])
+#: Statuses of the bank lines that a scheduled run may send.
+PENDING = "sync_status = 0"
+COLLECTION = "collection"
 
 
-def _log_ids(rows: DataFrame, tables: Tables, store: TableStore, order: list[str]) -> DataFrame:
-    used = tables.sync_log.select("log_id")
-    stored = store.read_log("sync_log")
-    if stored is not None:
-        used = used.unionByName(stored.select("log_id"))
-    return assign_ids(rows, order, max_id(used, "log_id"), out="log_id")
+def current_table(tables: Tables, store: TableStore, name: str, where: str | None = None) -> DataFrame:
+    """The table as of now: the store's latest version (else the input) with committed change sets applied."""
+    return store.current(name, tables[name], TABLE_KEYS[name], where)
 
 
 def append_log(tables: Tables, store: TableStore, rows: DataFrame, run_id: str, order: list[str]) -> None:
-    """Append one run's log rows once, partitioned by creation date; earlier rows are never rewritten."""
+    """Append one run's log rows once, partitioned by creation date; earlier rows are never rewritten or read.
+
+    Ids continue above the last ones reserved. The rows are committed with their ids
+    first, so a run that stops while it appends adds only the missing ones when it resumes.
+    """
     if store.step_done(run_id, "log"):
         return
-    stored = store.read_log("sync_log")
-    if stored is not None and stored.where(F.col("run_id") == run_id).limit(1).count() > 0:
-        store.mark(run_id, "log")
-        return
-    with_ids = _log_ids(rows, tables, store, order)
-    out = with_ids.select(
+
+    def numbered() -> DataFrame:
+        base = store.reserve_ids("sync_log", run_id, rows.count(), tables.sync_log.select("log_id"))
+        return assign_ids(rows, order, base, out="log_id")
+
+    out = store.run_step(run_id, "log_rows", numbered).select(
         "log_id", "channel", "bill_no", "request", "response", "http_status", "success", "created_at", "synced_at",
         F.lit(run_id).alias("run_id"),
         F.to_date("created_at").alias("created_date"),
+        F.lit(f"run-{run_id}").alias("run"),
     )
-    store.append("sync_log", out, partition_by=["created_date"])
+    stored = store.read_log("sync_log")
+    if stored is not None:
+        own = stored.where(F.col("run") == f"run-{run_id}").select("log_id")
+        out = out.join(own, "log_id", "left_anti")
+    store.append("sync_log", out, partition_by=["created_date", "run"])
     store.mark(run_id, "log")
 
 
+def settle_attempts(tables: Tables, store: TableStore, run_id: str, attempts: DataFrame, cfg: SyncConfig,
+                    excluded: DataFrame | None = None) -> None:
+    """Write a run's attempts to the delivery log and their outcomes, with those of excluded lines, to the statuses."""
+    append_log(tables, store, sync_log_rows(attempts, COLLECTION, cfg), run_id, order=["bill_no"])
+    if store.step_done(run_id, "status"):
+        return
+    outcomes = attempts.select("txn_id", F.when(F.col("success"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("outcome"))
+    if excluded is not None:
+        outcomes = outcomes.unionByName(excluded.select("txn_id", F.lit(EXCLUDE).alias("outcome")))
+    store.append_changes("bank_txn", status_changes(outcomes))
+    store.mark(run_id, "status")
+
+
+def collection_journal(tables: Tables, store: TableStore, run_id: str, cfg: SyncConfig) -> DeliveryJournal:
+    """The journal of collection records, with everything settled that earlier runs have sent."""
+    journal = DeliveryJournal(store, COLLECTION)
+    journal.close_others(run_id, lambda other, sent: settle_attempts(tables, store, other, sent, cfg))
+    return journal
+
+
 def route_status_after():
     return (
         F.when(F.col("route") == ROUTE_EXCLUDE, F.lit(EXCLUDED))
@@ -141,7 +169,8 @@ def run_scheduled_bank_sync(
     With no usable keyword there are no routes, so nothing is sent or written.
     """
     run_id = run_id or store.new_run_id()
-    bank = current_table(tables, store, "bank_txn")
+    journal = collection_journal(tables, store, run_id, cfg)
+    bank = current_table(tables, store, "bank_txn", PENDING)
 
     def routes_step():
         cands = bank_candidates(bank, tables.org, tables.claim, tables.claim_line, start, cfg, extra_columns=RECORD_INPUT)
@@ -152,14 +181,11 @@ def run_scheduled_bank_sync(
         run_id, "outbox",
         lambda: collection_outbox(collection_record(routes.where(F.col("route") == ROUTE_SEND), tables.org, cfg), cfg),
     )
-    attempts = store.run_step(run_id, "attempts", lambda: collection_attempts(outbox, transport_factory, run_id, partitions))
-    append_log(tables, store, sync_log_rows(attempts, "collection", cfg), run_id, order=["bill_no"])
-    if not store.step_done(run_id, "status"):
-        outcomes = attempts.select(
-            "txn_id", F.when(F.col("success"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("outcome")
-        ).unionByName(routes.where(F.col("route") == ROUTE_EXCLUDE).select("txn_id", F.lit(EXCLUDE).alias("outcome")))
-        store.append_changes("bank_txn", status_changes(outcomes))
-        store.mark(run_id, "status")
+    attempts = journal.deliver(
+        run_id, outbox, "txn_id", lambda part: collection_attempts(part, transport_factory, run_id, partitions)
+    )
+    settle_attempts(tables, store, run_id, attempts, cfg, routes.where(F.col("route") == ROUTE_EXCLUDE))
+    journal.close(run_id)
     return routes.select("txn_id", "bill_no", "route", route_status_after().alias("status_after"))
 
 
@@ -174,6 +200,7 @@ def run_manual_bank_sync(
 ) -> DataFrame:
     """Manual sync of selected lines: a reason per rejected line; accepted lines are sent, logged, updated."""
     run_id = run_id or store.new_run_id()
+    journal = collection_journal(tables, store, run_id, cfg)
     bank = current_table(tables, store, "bank_txn")
     gate = store.run_step(
         run_id, "gate", lambda: manual_bank_gate(bank, tables.org, tables.claim, tables.claim_line, selection, cfg)
@@ -185,14 +212,11 @@ def run_manual_bank_sync(
         return collection_outbox(collection_record(lines, tables.org, cfg), cfg)
 
     outbox = store.run_step(run_id, "outbox", outbox_step)
-    attempts = store.run_step(run_id, "attempts", lambda: collection_attempts(outbox, transport_factory, run_id, partitions))
-    append_log(tables, store, sync_log_rows(attempts, "collection", cfg), run_id, order=["bill_no"])
-    if not store.step_done(run_id, "status"):
-        outcomes = attempts.select(
-            "txn_id", F.when(F.col("success"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("outcome")
-        )
-        store.append_changes("bank_txn", status_changes(outcomes))
-        store.mark(run_id, "status")
+    attempts = journal.deliver(
+        run_id, outbox, "txn_id", lambda part: collection_attempts(part, transport_factory, run_id, partitions)
+    )
+    settle_attempts(tables, store, run_id, attempts, cfg)
+    journal.close(run_id)
     return gate.select(
         "txn_id",
         "bill_no",

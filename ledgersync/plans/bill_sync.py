@@ -29,6 +29,11 @@ from ..sources.store import TableStore
 from ..sources.tables import Tables
 from .bank_sync import append_log, current_table
 from .delivery import Transport, deliver_outbox
+from .journal import DeliveryJournal
+
+WORKFLOW = "workflow"
+#: Statuses of the bills that a scheduled run may call: pending or failed.
+QUEUED = "sync_status IS NULL OR sync_status IN (0, 2)"
 
 BILL_COLUMNS = [f.name for f in TABLES["pay_bill"].fields]
 
@@ -54,15 +59,22 @@ def workflow_attempts(requests: DataFrame, transport_factory, run_id: str, parti
     ).drop("_key")
 
 
-def _log_and_write(tables: Tables, store: TableStore, bills: DataFrame, attempts: DataFrame, run_id: str,
-                   cfg: SyncConfig) -> None:
-    log_rows = sync_log_rows(attempts.withColumn("bill_no", F.col("process_id")), "workflow", cfg)
+def settle_attempts(tables: Tables, store: TableStore, run_id: str, attempts: DataFrame, cfg: SyncConfig) -> None:
+    """Write a run's calls to the delivery log and to the statuses of their bills."""
+    log_rows = sync_log_rows(attempts.withColumn("bill_no", F.col("process_id")), WORKFLOW, cfg)
     append_log(tables, store, log_rows, run_id, order=["bill_no", "request"])
     if not store.step_done(run_id, "status"):
         store.append_changes("pay_bill", bill_status_changes(attempts.select("kind", "bill_id", "outcome")))
         store.mark(run_id, "status")
 
 
+def workflow_journal(tables: Tables, store: TableStore, run_id: str, cfg: SyncConfig) -> DeliveryJournal:
+    """The journal of workflow calls, with everything settled that earlier runs have called."""
+    journal = DeliveryJournal(store, WORKFLOW)
+    journal.close_others(run_id, lambda other, sent: settle_attempts(tables, store, other, sent, cfg))
+    return journal
+
+
 def run_scheduled_bill_sync(
     tables: Tables,
     store: TableStore,
@@ -78,11 +90,15 @@ def run_scheduled_bill_sync(
     next run finds them again; failed bills (status 2) are queued again.
     """
     run_id = run_id or store.new_run_id()
-    bills = current_table(tables, store, "pay_bill")
+    journal = workflow_journal(tables, store, run_id, cfg)
+    bills = current_table(tables, store, "pay_bill", QUEUED)
     actions = store.run_step(run_id, "actions", lambda: scheduled_bill_actions(queued_bills(bills, start), cfg))
     sent = actions.where(F.col("action") == "send").select("kind", "bill_id", "process_id", "url")
-    attempts = store.run_step(run_id, "attempts", lambda: workflow_attempts(sent, transport_factory, run_id, partitions))
-    _log_and_write(tables, store, bills, attempts, run_id, cfg)
+    attempts = journal.deliver(
+        run_id, sent, "bill_id", lambda part: workflow_attempts(part, transport_factory, run_id, partitions)
+    )
+    settle_attempts(tables, store, run_id, attempts, cfg)
+    journal.close(run_id)
     return actions
 
 
@@ -97,9 +113,13 @@ def run_manual_bill_sync(
 ) -> DataFrame:
     """Manual sync of selected (kind, bill_id): a reason per rejected bill; accepted bills are called once."""
     run_id = run_id or store.new_run_id()
+    journal = workflow_journal(tables, store, run_id, cfg)
     bills = current_table(tables, store, "pay_bill")
     gate = store.run_step(run_id, "gate", lambda: manual_pay_gate(bills, selection, cfg))
     sent = gate.where(F.col("reject_reason") == "").select("kind", "bill_id", "process_id", workflow_url(cfg).alias("url"))
-    attempts = store.run_step(run_id, "attempts", lambda: workflow_attempts(sent, transport_factory, run_id, partitions))
-    _log_and_write(tables, store, bills, attempts, run_id, cfg)
+    attempts = journal.deliver(
+        run_id, sent, "bill_id", lambda part: workflow_attempts(part, transport_factory, run_id, partitions)
+    )
+    settle_attempts(tables, store, run_id, attempts, cfg)
+    journal.close(run_id)
     return manual_bill_actions(gate)

@@ -1,13 +1,13 @@
 """Incremental bank sync over arriving bank lines.
 
 Each micro-batch takes its new lines plus the lines held by earlier
-batches, drops lines already decided, routes the rest, delivers the send
-lines, logs every attempt and records each decided line with its status
-(1 delivered, 2 failed, 3 excluded). Held lines are kept for the next
-batch. Every step of a batch is committed in the store under the batch's
-epoch, so a batch that Spark replays after a restart reads its committed
-results instead of sending again; a delivered or failed line is never
-examined again, so failed bank lines are not retried.
+batches, gives them the statuses that any run has written since, routes those
+still pending, delivers the send lines, logs every attempt and records each
+decided line with its status (1 delivered, 2 failed, 3 excluded). Held lines are
+kept for the next batch. Every step of a batch is committed in the store under
+the batch's epoch, so a batch that Spark replays after a restart reads its
+committed results and sends only what the delivery journal lacks. Scheduled and
+manual runs share that journal and the statuses. Failed bank lines are not retried.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, SyncConfig
 from ..functions.status import EXCLUDED, FAILED, SYNCED
-from ..operators.bank import ROUTE_EXCLUDE, ROUTE_HOLD, ROUTE_SEND, bank_candidates, route_candidates
-from ..operators.outbox import RECORD_INPUT, collection_outbox, collection_record, sync_log_rows
-from ..plans.bank_sync import EXCLUDE, FAILURE, SUCCESS, append_log, collection_attempts, status_changes
+from ..operators.bank import ROUTE_EXCLUDE, ROUTE_SEND, bank_candidates, route_candidates
+from ..operators.outbox import RECORD_INPUT, collection_outbox, collection_record
+from ..plans.bank_sync import collection_attempts, collection_journal, settle_attempts
 from ..plans.delivery import Transport
 from ..schemas import TABLES
 from ..sources.store import TableStore
@@ -31,11 +31,6 @@ from ..sources.tables import Tables
 BANK_COLUMNS = [f.name for f in TABLES["bank_txn"].fields]
 
 
-def _decided_ids(store: TableStore) -> DataFrame | None:
-    log = store.read_log("decisions")
-    return None if log is None else log.select("txn_id")
-
-
 def dispatch_batch(tables: Tables, store: TableStore, batch: DataFrame, epoch_id: int,
                    transport_factory: Callable[[], Transport], cfg: SyncConfig, partitions: int | None, stream: str = "") -> None:
     """Route and send one micro-batch; ``stream`` names the checkpoint, since each counts its batches from 0."""
@@ -45,11 +40,8 @@ def dispatch_batch(tables: Tables, store: TableStore, batch: DataFrame, epoch_id
     lines = batch.select(*BANK_COLUMNS)
     if store.latest("held") is not None:
         lines = lines.unionByName(store.read("held").select(*BANK_COLUMNS))
-    lines = lines.distinct()
-    decided = _decided_ids(store)
-    if decided is not None:
-        lines = lines.join(decided, "txn_id", "left_anti")
-    pending = store.run_step(run_id, "lines", lambda: lines)
+    journal = collection_journal(tables, store, run_id, cfg)
+    pending = store.run_step(run_id, "lines", lambda: store.updated("bank_txn", lines.distinct(), "txn_id"))
 
     def routes_step():
         cands = bank_candidates(pending, tables.org, tables.claim, tables.claim_line, None, cfg, extra_columns=RECORD_INPUT)
@@ -60,26 +52,22 @@ def dispatch_batch(tables: Tables, store: TableStore, batch: DataFrame, epoch_id
         run_id, "outbox",
         lambda: collection_outbox(collection_record(routes.where(F.col("route") == ROUTE_SEND), tables.org, cfg), cfg),
     )
-    attempts = store.run_step(run_id, "attempts", lambda: collection_attempts(outbox, transport_factory, run_id, partitions))
-    append_log(tables, store, sync_log_rows(attempts, "collection", cfg), run_id, order=["bill_no"])
-    if not store.step_done(run_id, "status"):
-        sent = attempts.select(
-            "txn_id", F.lit(ROUTE_SEND).alias("route"),
-            F.when(F.col("success"), F.lit(SYNCED)).otherwise(F.lit(FAILED)).alias("sync_status"),
-        )
-        excluded = routes.where(F.col("route") == ROUTE_EXCLUDE).select(
-            "txn_id", "route", F.lit(EXCLUDED).alias("sync_status")
-        )
-        store.append_run("decisions", run_id, sent.unionByName(excluded).withColumn("epoch", F.lit(epoch_id)))
-        # The bank table learns the outcome too, so that a scheduled run sends nothing again.
-        outcome = F.when(F.col("success"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE))
-        outcomes = attempts.select("txn_id", outcome.alias("outcome")).unionByName(
-            excluded.select("txn_id", F.lit(EXCLUDE).alias("outcome"))
-        )
-        store.append_changes("bank_txn", status_changes(outcomes))
-        store.mark(run_id, "status")
-    held_ids = routes.where(F.col("route") == ROUTE_HOLD).select("txn_id")
-    store.write_version("held", pending.join(held_ids, "txn_id", "left_semi"))
+    attempts = journal.deliver(
+        run_id, outbox, "txn_id", lambda part: collection_attempts(part, transport_factory, run_id, partitions)
+    )
+    excluded = routes.where(F.col("route") == ROUTE_EXCLUDE)
+    # The bank table learns the outcomes, so that no other run sends these lines again.
+    settle_attempts(tables, store, run_id, attempts, cfg, excluded)
+    sent = attempts.select(
+        "txn_id", F.lit(ROUTE_SEND).alias("route"),
+        F.when(F.col("success"), F.lit(SYNCED)).otherwise(F.lit(FAILED)).alias("sync_status"),
+    )
+    decided = sent.unionByName(excluded.select("txn_id", "route", F.lit(EXCLUDED).alias("sync_status")))
+    decided = store.append_run("decisions", run_id, decided.withColumn("epoch", F.lit(epoch_id)))
+    journal.close(run_id)
+    # Lines without a decision wait: held ones, and those not sent because another run had closed this one.
+    waiting = routes.select("txn_id").join(decided.select("txn_id"), "txn_id", "left_anti")
+    store.write_version("held", pending.join(waiting, "txn_id", "left_semi"))
     store.mark(run_id, "done")
 
 
