@@ -64,10 +64,10 @@ _AUDIT_INPUT = ["txn_id", "bill_no", "txn_ts", "memo", "cp_name", "serial_no", "
                 "org_id", "doc_status", "sync_status"]
 
 
-def _gates(lines: DataFrame, claim: DataFrame, claim_line: DataFrame, memo_filter: DataFrame,
+def _gates(lines: DataFrame, bank: DataFrame, claim: DataFrame, claim_line: DataFrame, memo_filter: DataFrame,
            mode: str, cfg: SyncConfig) -> DataFrame:
     lines = with_keyword_hit(lines, memo_filter, mode, out="_hit")
-    lines = with_claimed_flag(lines, claim, claim_line, out="_claimed")
+    lines = with_claimed_flag(lines, claim, claim_line, bank, out="_claimed")
     s = sync_code("sync_status")
     return (
         lines.withColumn("g1", _i(F.col("_org_ok")))
@@ -98,7 +98,7 @@ def audit_all_orgs(bank: DataFrame, org: DataFrame, memo_filter: DataFrame, clai
         cfg.broadcast_max_rows,
     )
     lines = drop_copies(bank.select(*_AUDIT_INPUT), cfg.inputs_unique).join(orgs, "org_id", "left")
-    lines = _gates(lines, claim, claim_line, memo_filter, LIKE_V2, cfg)
+    lines = _gates(lines, bank, claim, claim_line, memo_filter, LIKE_V2, cfg)
     lines = lines.join(last_sync_by_bill(sync_log), "bill_no", "left")
     s = F.col("_s")
     code = F.col("org_code")
@@ -140,7 +140,7 @@ def audit_allowed_orgs(bank: DataFrame, org: DataFrame, memo_filter: DataFrame,
         cfg.broadcast_max_rows,
     )
     lines = drop_copies(bank.select(*_AUDIT_INPUT), cfg.inputs_unique).join(orgs, "org_id", "inner")
-    lines = _gates(lines, claim, claim_line, memo_filter, LIKE_V6, cfg)
+    lines = _gates(lines, bank, claim, claim_line, memo_filter, LIKE_V6, cfg)
     configured = F.broadcast(keywords_configured(memo_filter))
     spark = lines.sparkSession
     lines = spark.sql("SELECT l.*, (SELECT max(keywords_configured) FROM {k}) AS keywords_configured FROM {l} l",

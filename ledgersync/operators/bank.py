@@ -26,6 +26,7 @@ from ..functions.status import APPROVED, SYNCED, is_active
 from ..functions.text import equals_ignore_case, has_text
 from ..sizing import bounded_broadcast
 from .matching import LITERAL, active_keywords, with_exists_flag, with_keyword_hit
+from .skew import join_on_spread_key
 
 ROUTE_EXCLUDE, ROUTE_SEND, ROUTE_HOLD = "exclude", "send", "hold"
 
@@ -95,49 +96,31 @@ def approved_serials(claim: DataFrame, claim_line: DataFrame) -> DataFrame:
     )
 
 
-def spread_key(column: str, joinable, row_key: str = "txn_id"):
-    """Join key that is the column where joinable, else a per-row value no real key can equal.
-
-    Rows that must not match (NULL serials, blank serials in the manual
-    gate) would otherwise all hash to one shuffle partition; a per-row key
-    spreads them evenly and they simply find no partner.
-    """
-    return F.when(joinable, F.col(column)).otherwise(
-        F.concat(F.lit("\u0000"), F.col(row_key).cast("string"))
-    )
-
-
-def with_claimed_flag(lines: DataFrame, claim: DataFrame, claim_line: DataFrame, out: str = "is_claimed",
-                      blank_never_claimed: bool = False, row_key: str = "txn_id") -> DataFrame:
+def with_claimed_flag(lines: DataFrame, claim: DataFrame, claim_line: DataFrame, bank: DataFrame, out: str = "is_claimed",
+                      blank_never_claimed: bool = False) -> DataFrame:
     """Add whether the line's serial is cited by an approved claim (exact comparison).
 
     NULL serials equal nothing. With ``blank_never_claimed`` white-space-only
     serials are unclaimed too (the manual gate's rule); otherwise '' equals ''.
+    ``bank`` is the table that the lines come from.
     """
-    serials = approved_serials(claim, claim_line).select(
-        F.col("serial_no").alias("_serial"), F.lit(True).alias(out)
-    )
-    joinable = has_text("serial_no") if blank_never_claimed else F.col("serial_no").isNotNull()
-    keyed = lines.withColumn("_serial", spread_key("serial_no", joinable, row_key))
-    return (
-        keyed.join(serials, "_serial", "left")
-        .withColumn(out, F.coalesce(F.col(out), F.lit(False)))
-        .drop("_serial")
-    )
+    serials = approved_serials(claim, claim_line).select(F.col("serial_no").alias("_value"), F.lit(True).alias(out))
+    joinable = has_text("serial_no") if blank_never_claimed else None
+    flagged = join_on_spread_key(lines, serials, "serial_no", "txn_id", bank, "left", joinable)
+    return flagged.withColumn(out, F.coalesce(F.col(out), F.lit(False)))
 
 
 def unclaimed_txns(bank: DataFrame, claim: DataFrame, claim_line: DataFrame,
                    cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each distinct line with whether an approved claim cites its serial."""
     lines = drop_copies(bank.select("txn_id", "serial_no"), cfg.inputs_unique)
-    return with_claimed_flag(lines, claim, claim_line).select("txn_id", "serial_no", "is_claimed")
+    return with_claimed_flag(lines, claim, claim_line, bank).select("txn_id", "serial_no", "is_claimed")
 
 
-def without_claimed(lines: DataFrame, claim: DataFrame, claim_line: DataFrame, row_key: str = "txn_id") -> DataFrame:
+def without_claimed(lines: DataFrame, claim: DataFrame, claim_line: DataFrame, bank: DataFrame) -> DataFrame:
     """Lines whose serial no approved claim cites; NULL serials always pass."""
-    serials = approved_serials(claim, claim_line).select(F.col("serial_no").alias("_serial"))
-    keyed = lines.withColumn("_serial", spread_key("serial_no", F.col("serial_no").isNotNull(), row_key))
-    return keyed.join(serials, "_serial", "left_anti").drop("_serial")
+    serials = approved_serials(claim, claim_line).select(F.col("serial_no").alias("_value"))
+    return join_on_spread_key(lines, serials, "serial_no", "txn_id", bank, "left_anti")
 
 
 CANDIDATE_COLUMNS = ["txn_id", "bill_no", "memo", "cp_name", "org_id", "credit"]
@@ -164,7 +147,7 @@ def bank_candidates(bank: DataFrame, org: DataFrame, claim: DataFrame, claim_lin
         .join(allowed_orgs(org, cfg).select("org_id"), "org_id", "left_semi")
     )
     out = [c for c in cols if c != "serial_no"] + (["serial_no"] if "serial_no" in extra_columns else [])
-    return without_claimed(lines, claim, claim_line).select(*out)
+    return without_claimed(lines, claim, claim_line, bank).select(*out)
 
 
 def route_candidates(candidates: DataFrame, memo_filter: DataFrame, cfg: SyncConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -210,7 +193,7 @@ def manual_bank_gate(bank: DataFrame, org: DataFrame, claim: DataFrame, claim_li
     )
     orgs = allowed_orgs(org, cfg).select("org_id", F.lit(True).alias("_org_ok"))
     lines = lines.join(orgs, "org_id", "left")
-    lines = with_claimed_flag(lines, claim, claim_line, out="_claimed", blank_never_claimed=True)
+    lines = with_claimed_flag(lines, claim, claim_line, bank, out="_claimed", blank_never_claimed=True)
     reason = (
         F.when(F.col("_org_ok").isNull(), F.lit("org_not_allowed"))
         .when(F.col("credit").isNull() | (F.col("credit") <= 0), F.lit("no_credit"))

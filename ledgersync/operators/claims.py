@@ -19,6 +19,7 @@ from ..functions.dates import ntz_literal
 from ..functions.status import APPROVED, is_active
 from ..functions.text import has_text, nz, same_text
 from ..sizing import bounded_broadcast
+from .skew import join_on_spread_key
 
 BATCH_KEY = ["bank_amount", "payer_id", "org_id", "account_id", "settle_type_id"]
 IN_REVIEW = "B"
@@ -73,20 +74,15 @@ def claims_after_cutoff(claim_line: DataFrame, bank: DataFrame, cfg: SyncConfig
 
     Lines point at bank lines by exact serial equality (NULL equals nothing).
     The bank side is reduced to distinct early serials first, so shared or
-    blank serials never multiply rows.
+    blank serials never multiply rows, and serials on very many lines are spread.
     """
     early = (
         bank.where((F.col("txn_ts") < ntz_literal(cfg.claim_cutoff)) & F.col("serial_no").isNotNull())
-        .select("serial_no")
-        .distinct()
-    )
-    early_claims = (
-        claim_line.where(F.col("serial_no").isNotNull())
-        .select("claim_id", "serial_no")
-        .join(early, "serial_no", "left_semi")
-        .select("claim_id")
+        .select(F.col("serial_no").alias("_value"))
         .distinct()
     )
+    cited = claim_line.select("line_id", "claim_id", "serial_no").where(F.col("serial_no").isNotNull())
+    early_claims = join_on_spread_key(cited, early, "serial_no", "line_id", claim_line, "left_semi").select("claim_id").distinct()
     return claim_line.select("claim_id").distinct().join(early_claims, "claim_id", "left_anti")
 
 
