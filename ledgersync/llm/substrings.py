@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .suffix_groups import SuffixGroups
+from .suffix_groups import SuffixGroups, ranges
 from .tables import read_table
 
 CHUNK_BYTES = 4 << 20
@@ -30,14 +30,14 @@ LETTERS_AT_ONCE = 400_000
 #: Marks places beyond a text; no UTF-8 text holds this byte.
 OUTSIDE = 255
 MIX = np.uint64(0x9E3779B97F4A7C15)
-LATER, ALONE = 1, 2
-
 PRINTS = "chunk long, bucket long, prints binary, holders binary"
 SHARED = "chunk long, bucket long, shared binary"
 PLACES = "chunk long, bucket long, alone long, rows binary, owners binary, numbers binary, places binary"
 DECIDED = "chunk long, numbers binary, removed binary, places binary"
 KEPT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-PLACE = np.dtype([("place", np.int32), ("number", np.int32), ("how", np.uint8)])
+#: Where a row lies in its chunk (counted from the one before), its number (likewise), whether an
+#: earlier document of the chunk has the same row, and the first and last string of the row.
+PLACE = np.dtype([("place", np.int32), ("number", np.int32), ("later", bool), ("low", np.uint16), ("high", np.uint16)])
 
 
 def _batch(schema: str, columns: list) -> pa.Table:
@@ -130,10 +130,34 @@ class _Chunk(_Texts):
         most = _sliding(np.concatenate([beside, least, beside]), self.spread + 1, np.maximum)
         self.anchors = np.flatnonzero((most == hashes) & (most > 0))
 
+    def own_strings(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last start of the strings whose anchor is the given one: the first of their least hashes."""
+        place, value, owner = self.anchors[members], self.hashes[members], self.owner[members]
+        first = np.maximum(place - self.spread, self.starts[owner])
+        last = np.minimum(place, self.stops[owner] - self.length)
+        beyond = np.iinfo(np.int64).max // 2
+        anchors = np.concatenate([[-beyond], self.anchors, [beyond]])
+        hashes = np.concatenate([self.hashes[:1], self.hashes, self.hashes[:1]])
+        for side in (-1, 1):
+            step = 0
+            near = np.arange(len(members))
+            while len(near):
+                step += side
+                other = np.clip(members[near] + 1 + step, 0, len(anchors) - 1)
+                close = np.abs(anchors[other] - place[near]) <= self.spread
+                near, other = near[close], other[close]
+                if side < 0:
+                    before = hashes[other] <= value[near]
+                    first[near[before]] = np.maximum(first[near[before]], anchors[other[before]] + 1)
+                else:
+                    less = hashes[other] < value[near]
+                    last[near[less]] = np.minimum(last[near[less]], anchors[other[less]] - self.spread - 1)
+        return first, last
+
     def holders(self) -> np.ndarray:
         """Number of documents that hold each key, up to 255."""
         ids = self.ids[self.owner]
-        order = np.lexsort((ids, self.key))
+        order = np.argsort(self.key, kind="stable")
         key, ids = self.key[order], ids[order]
         new = np.ones(len(key), bool)
         new[1:] = (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])
@@ -181,35 +205,43 @@ def _send_places(length: int, buckets: int):
             return _batch(PLACES, [[]] * 7)
         chunk = _Chunk(texts, length, buckets)
         shared = _joined(answers.sort_by("bucket")["shared"], np.uint8)[0][chunk.key]
-        places, alone = chunk.anchors[shared == 1], chunk.anchors[shared == 2]
-        # A string of its own stands at the start of its row.
-        begins = (alone[:, None] + np.arange(-chunk.spread, 1)).ravel()
-        owner = np.repeat(chunk.owner[shared == 2], chunk.spread + 1)
-        begins = np.unique(begins[(begins >= chunk.starts[owner]) & (begins + length <= chunk.stops[owner])])
-        if not len(places) + len(begins):
+        first, last = chunk.own_strings(np.arange(len(shared)))
+        together = (shared == 1) & (first <= last)
+        places, owner = chunk.anchors[together], chunk.owner[together]
+        lone = (shared == 2) & (first <= last)
+        lone = ranges(first[lone], last[lone] + 1)
+        first, last = first[together], last[together]
+        if not len(places) + len(lone):
             return _batch(PLACES, [[]] * 7)
-        stops = np.concatenate([places + length, begins + length])
-        how = np.repeat(np.array([0, ALONE], np.uint8), [len(places), len(begins)])
-        owner = np.concatenate([chunk.owner[shared == 1], np.searchsorted(chunk.stops, begins, side="right")])
-        places = np.concatenate([places, begins + chunk.spread])
+        # A string of its own stands at the start of its row.
+        alone = np.repeat([False, True], [len(places), len(lone)])
+        places = np.concatenate([places, lone + chunk.spread])
+        owner = np.concatenate([owner, np.searchsorted(chunk.stops, lone, side="right")])
+        first, last = np.concatenate([first, lone]), np.concatenate([last, lone])
         order = np.lexsort((places, owner))
-        places, stops, how, owner = places[order], stops[order], how[order], owner[order]
+        places, owner, first, last, alone = places[order], owner[order], first[order], last[order], alone[order]
         rows = np.empty((len(places), chunk.spread + length), np.uint8)
         for at in range(0, len(places), 50_000):
             part = slice(at, at + 50_000)
-            rows[part] = _surroundings(chunk, places[part], stops[part], owner[part])
+            beside = places[part, None] + np.arange(-chunk.spread, length)
+            inside = (beside >= first[part, None]) & (beside < last[part, None] + length)
+            rows[part] = np.where(inside, chunk.letters[np.where(inside, beside, 0)], np.uint8(OUTSIDE))
+        found = np.empty(len(places), PLACE)
+        found["low"], found["high"] = first - places + chunk.spread, last - places + chunk.spread
         first, number = _distinct(rows)
+        # Numbers rise with the places where their rows appear first.
+        by_place = np.argsort(first)
+        first, number = first[by_place], np.argsort(by_place)[number]
         ids = chunk.ids[owner]
-        found = np.empty(len(places), PLACE)
-        found["place"], found["number"] = places, number
-        found["how"] = how + LATER * (ids > ids[first][number])
+        found["place"], found["number"] = np.diff(places, prepend=0), np.diff(number, prepend=0)
+        found["later"] = ids > ids[first][number]
         key = np.where(
-            how[first] == ALONE,
+            alone[first],
             _row_hashes(rows[first][:, :length]),
             _row_hashes(rows[first][:, chunk.spread : length]),
         )
         bucket = (key % np.uint64(buckets)).astype(np.int64)
-        target = bucket * 2 + (how[first] == ALONE)
+        target = bucket * 2 + alone[first]
         by_bucket = np.argsort(target, kind="stable")
         names, starts = np.unique(target[by_bucket], return_index=True)
         own = texts["chunk"][0].as_py()
@@ -228,12 +260,6 @@ def _send_places(length: int, buckets: int):
     return run
 
 
-def _surroundings(chunk: _Chunk, places: np.ndarray, stops: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    at = places[:, None] + np.arange(-chunk.spread, chunk.length)
-    inside = (at >= chunk.starts[owner][:, None]) & (at < np.minimum(stops, chunk.stops[owner])[:, None])
-    return np.where(inside, chunk.letters[np.where(inside, at, 0)], np.uint8(OUTSIDE))
-
-
 def _row_hashes(rows: np.ndarray) -> np.ndarray:
     out = np.zeros(len(rows), np.uint64)
     for column in range(rows.shape[1]):
@@ -332,19 +358,20 @@ def _apply(length: int):
         own = _Texts(texts)
         letters, starts, stops = own.letters, own.starts, own.stops
         found = _joined(decided["places"], PLACE)[0]
+        place, ordinal = np.cumsum(found["place"], dtype=np.int64), np.cumsum(found["number"], dtype=np.int64)
         steps = np.zeros(len(letters) + 1, np.int32)
         if len(found):
             numbers, _ = _joined(decided["numbers"], np.int32)
             packed = _joined(decided["removed"], np.uint8)[0].reshape(len(numbers), -1)
             held = np.zeros((len(numbers), spread + 1), bool)
             held[numbers] = np.unpackbits(packed, axis=1, count=spread + 1).astype(bool)
-            begins = found["place"][:, None] + np.arange(-spread, 1)
-            owner = np.searchsorted(stops, found["place"] - spread * (found["how"] & ALONE > 0), side="right")
-            whole = (begins >= starts[owner][:, None]) & (begins + length <= stops[owner][:, None])
-            whole[:, 1:] &= (found["how"] & ALONE == 0)[:, None]
-            begins = np.unique(begins[whole & (held[found["number"]] | (found["how"] & LATER > 0)[:, None])])
-            np.add.at(steps, begins, 1)
-            np.add.at(steps, begins + length, -1)
+            column = np.arange(spread + 1)
+            whole = (column >= found["low"][:, None]) & (column <= found["high"][:, None])
+            gone = whole & (held[ordinal] | found["later"][:, None])
+            begins = np.zeros(len(letters), bool)
+            begins[(place[:, None] + column - spread)[gone]] = True
+            steps[:-1] += begins
+            steps[length:] -= begins[: len(letters) - length + 1]
         covered = np.cumsum(steps[:-1]) > 0
         rows, kept = [], []
         for start, stop in zip(starts, stops, strict=True):

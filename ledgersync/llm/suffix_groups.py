@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """All numbers from each start up to its stop, one range after the other."""
     sizes = stops - starts
     shifts = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
@@ -65,7 +65,7 @@ class SuffixGroups:
             if not len(top):
                 return
             start = self.group[self.order[top - 1]]
-            members = self.order[_ranges(start, top)]
+            members = self.order[ranges(start, top)]
             at, floor = members, np.repeat(start, top - start)
             while len(at):
                 known = before[at]
@@ -97,7 +97,7 @@ class SuffixGroups:
         counts = np.diff(np.append(firsts, len(groups)))
         old = groups[firsts]
         tops = old + self.size[old]
-        targets = _ranges(tops - counts, tops)
+        targets = ranges(tops - counts, tops)
         slots = self.slot[parents]
         vacated = np.sort(slots[slots < np.repeat(tops - counts, counts)])
         moving[parents] = True
@@ -128,7 +128,7 @@ class SuffixGroups:
         filled = np.zeros(len(self.order), np.int64)
         for first, last in zip(turns[:-1], turns[1:], strict=True):
             now = starts[first:last]
-            members = self.order[_ranges(now, now + self.size[now])]
+            members = self.order[ranges(now, now + self.size[now])]
             waiting[members] = True
             while len(members):
                 ready = ~waiting[self.stop[members]]
@@ -139,7 +139,7 @@ class SuffixGroups:
                 groups = self.group[members]
                 firsts = _changes(groups)
                 counts = np.diff(np.append(firsts, len(groups)))
-                place = groups + filled[groups] + _ranges(np.zeros_like(counts), counts)
+                place = groups + filled[groups] + ranges(np.zeros_like(counts), counts)
                 filled[groups[firsts]] += counts
                 self.order[place] = members
                 self.slot[members] = place

@@ -37,12 +37,12 @@ def made_up_rows():
     random.seed(8)
     words = [f"w{i}é" for i in range(60)]
     passages = [" ".join(random.choices(words, k=14)) for _ in range(6)]
-    rows = [(None, passages[0]), (None, passages[0]), (3, None), (4, ""), (5, "short"), (6, "a" * 400), (7, "a" * 300)]
+    rows = [(None, passages[0]), (None, passages[0]), (3, None), (4, ""), (5, "short"), (6, "a" * 400), (7, "a" * 300), (8, "ab" * 90), (9, "ab" * 99)]
     for i in range(10, 70):
         parts = [" ".join(random.choices(words, k=random.randint(0, 30))), random.choice(passages), str(i)]
         random.shuffle(parts)
         rows.append((i, "\n".join(parts)))
-    rows += [(i + 100, t) for i, t in rows[10:20]] + rows[20:23] + [(30, "another text under a known id " * 3)]
+    rows += [(i + 100, t) for i, t in rows[12:22]] + rows[22:25] + [(30, "another text under a known id " * 3)]
     return rows
 
 
