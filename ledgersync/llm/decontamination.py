@@ -23,7 +23,9 @@ STEP = 32
 #: Zero bytes between texts, more than twice the edits that any passage may have.
 GAP = b"\0" * 64
 MATCHES = "doc_id long, item_id long, start long, end long, edits long"
-#: A-Z in lower case and white space as a blank, byte for byte, so that offsets stay.
+#: Items under this many bytes must stand word for word, since phrases that short also occur within others.
+SHORT = 32
+#: A-Z in lower case and white space as a blank.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
 
 
@@ -66,6 +68,7 @@ class PassageIndex:
                 before += len(folded)
         lengths = np.array([len(p) for p in passages], np.int64)
         edits = np.minimum(lengths * edit_share, (lengths - Q) // Q).astype(np.int64)
+        edits[lengths < SHORT] = 0
         all_grams = [_grams(p) for p in passages] or [np.zeros(0, np.uint64)]
         flat = np.concatenate(all_grams)
         owner = np.repeat(np.arange(len(passages)), lengths - Q + 1)
@@ -147,19 +150,25 @@ class PassageIndex:
         """(text, item, start, end, edits) for each text and item that share a passage, as byte offsets."""
         if not self.passages:
             return []
-        joined = GAP.join([b"", *(t.translate(FOLD) for t in texts), b""])
-        owners, diagonals, width = self.regions(joined)
+        letters = np.frombuffer(GAP.join([b"", *(t.translate(FOLD) for t in texts), b""]), np.uint8)
+        # White space of any length counts as one blank; ``kept`` leads back to the text as it stands.
+        blank = letters == 32
+        blank[1:] &= blank[:-1]
+        blank[0] = False
+        kept = np.flatnonzero(~blank)
+        letters = letters[kept]
+        owners, diagonals, width = self.regions(letters.tobytes())
         sizes = np.array([len(t) + len(GAP) for t in texts])
-        begins = np.cumsum(sizes) - sizes + len(GAP)
-        letters = np.frombuffer(joined, np.uint8)
+        origins = np.cumsum(sizes) - sizes + len(GAP)
+        begins, stops = np.searchsorted(kept, origins), np.searchsorted(kept, origins + sizes - len(GAP))
         found: dict[tuple[int, int], dict[int, tuple[int, int, int]]] = {}
         for at in range(0, len(owners), 1024):
             part = owners[at : at + 1024]
             results = self.aligned(letters, [self.passages[o] for o in part], diagonals[at : at + 1024], width)
             for owner, edits, start, end in zip(part.tolist(), *(r.tolist() for r in results), strict=True):
-                if edits <= self.edits[owner]:
+                if edits <= self.edits[owner] and (end - start >= SHORT or _whole_words(letters, start, end)):
                     text = int(np.searchsorted(begins, (start + end) // 2, side="right")) - 1
-                    low, high = int(begins[text]), int(begins[text]) + len(texts[text])
+                    low, high = int(begins[text]), int(stops[text])
                     hit = (edits, max(start, low), min(end, high))
                     passages = found.setdefault((text, int(self.items[owner])), {})
                     passages[owner] = min(passages.get(owner, hit), hit)
@@ -174,13 +183,20 @@ class PassageIndex:
             width = max(high - low for low, high in zip(lows, highs, strict=True))
             for key, edits in zip(keys, self.aligned(letters, wanted, np.array(lows), width)[0].tolist(), strict=True):
                 total[key] += edits
-        return [
-            (text, item, min(h[1] for h in hits.values()) - int(begins[text]), max(h[2] for h in hits.values()) - int(begins[text]), total[text, item])
-            for (text, item), hits in sorted(found.items())
-        ]
+        out = []
+        for (text, item), hits in sorted(found.items()):
+            first, last = min(h[1] for h in hits.values()), max(h[2] for h in hits.values()) - 1
+            out.append((text, item, int(kept[first] - origins[text]), int(kept[last] + 1 - origins[text]), total[text, item]))
+        return out
 
 
-def passage_indexes(benchmark: DataFrame, edit_share: float = 0.07, shortest: int = 32, block_chars: int = 1 << 22) -> list[PassageIndex]:
+def _whole_words(letters: np.ndarray, start: int, end: int) -> bool:
+    """No letter or digit continues the stretch on either side."""
+    beside = bytes((int(letters[start - 1]), int(letters[end])))
+    return not any(c > 127 or chr(c).isalnum() for c in beside)
+
+
+def passage_indexes(benchmark: DataFrame, edit_share: float = 0.07, shortest: int = Q, block_chars: int = 1 << 22) -> list[PassageIndex]:
     """Index the benchmark's texts in blocks of bounded size, each small enough for every task to hold."""
     texts = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -221,28 +237,28 @@ def _search(index: PassageIndex):
     return run
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.07) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.07, shortest: int = Q) -> DataFrame:
     """Benchmark items of which a document holds a passage, word for word or nearly so.
 
     Items are cut into passages of 80 to 160 bytes, and passages of 80 bytes also
     start every 32 bytes or less, so that a quote need not begin or end where a cut
-    is. One passage within ``edit_share`` edits per byte is a match. Case and kind of white space don't
-    count. Returns one row per document and item: doc_id, item_id, start and end
+    is. One passage within ``edit_share`` edits per byte is a match. Case and white
+    space don't count, neither its kind nor its length. Returns one row per document and item: doc_id, item_id, start and end
     (code points) of what matched, and its edits. Clean documents have no row, nor
-    do null or empty texts. Items that are null or under 32 bytes are not searched
-    for: phrases that short also occur by chance.
+    do null or empty texts. Items under 32 bytes must stand in the text word for word.
+    Not searched for are null items and those under ``shortest`` bytes, eight at least.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     found = None
-    for index in passage_indexes(benchmark, edit_share):
+    for index in passage_indexes(benchmark, edit_share, shortest):
         part = rows.mapInArrow(_search(index), MATCHES)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def without_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.07) -> DataFrame:
+def without_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.07, shortest: int = Q) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    for index in passage_indexes(benchmark, edit_share):
+    for index in passage_indexes(benchmark, edit_share, shortest):
         docs = docs.where(~_holds_passage(index)(F.col("text").cast("binary")))
     return docs
 

@@ -66,9 +66,45 @@ def test_spans_and_clean_documents(spark):
         [(1, f"Ä {item} end", 5), (1, f"Ä {item} end", 5), (2, prose(rng, 90), 5), (3, None, 5), (4, "", 5), (None, item, 5)],
         "doc_id long, text string, item_id int",
     )
-    benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (7, item)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, None), (9, "short"), (7, item)], "item_id long, text string")
     rows = sorted(map(tuple, find_passages(docs, benchmark).collect()), key=repr)
     assert rows == sorted([(1, 7, 2, 2 + len(item), 0)] * 2 + [(None, 7, 0, len(item), 0)], key=repr)
     assert sorted(r.doc_id for r in without_passages(docs, benchmark).collect()) == [2, 3, 4]
     assert find_passages(docs, benchmark.limit(0)).count() == 0
     assert find_passages(docs.limit(0), benchmark).count() == 0
+
+
+CODE = """def area(points):
+    total = 0
+    for (x, y), (u, v) in zip(points, points[1:] + points[:1]):
+        if (x, y) != (u, v):
+            total += x * v
+            total -= u * y
+    return abs(total) / 2
+"""
+
+
+def test_white_space_does_not_hide_a_copy(spark):
+    rng = random.Random(6)
+    lines = [prose(rng, 9), prose(rng, 9)]
+    texts = {
+        1: f"Ä see:\n\n{CODE}\nend",
+        2: "intro  \n\n" + CODE.replace("    ", "\t") + "x",
+        3: f"{prose(rng, 5)} é\r\n\r\n{lines[0]}\n\n\n{lines[1]}  .",
+        4: prose(rng, 80),
+    }
+    docs = spark.createDataFrame(sorted(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, CODE), (8, " ".join(lines))], "item_id long, text string")
+    got = {r.doc_id: r for r in find_passages(docs, benchmark).collect()}
+    assert {i: (r.item_id, r.edits) for i, r in got.items()} == {1: (7, 0), 2: (7, 0), 3: (8, 0)}
+    assert texts[1][got[1].start : got[1].end] == CODE.strip()
+    assert "".join(texts[2][got[2].start : got[2].end].split()) == "".join(CODE.split())
+    assert texts[3][got[3].start : got[3].end] == f"{lines[0]}\n\n\n{lines[1]}"
+
+
+def test_short_items_must_stand_word_for_word(spark):
+    texts = ["What  is\nthe capital? ", "what is the capitals", "somewhat is the capital", "what is teh capital", "(WHAT IS THE CAPITAL)"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is the capital"), (2, "tiny")], "item_id long, text string")
+    assert sorted(r.doc_id for r in find_passages(docs, benchmark).collect()) == [0, 4]
+    assert find_passages(docs, benchmark, shortest=32).count() == 0
