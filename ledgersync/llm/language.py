@@ -9,11 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from .tables import read_table
+from .tables import checkpointed, read_table
 
 WINDOW = 64
 UNKNOWN = "und"
@@ -216,22 +216,22 @@ def held_out() -> Column:
 def fit(docs: DataFrame, docs_per_language: int = 400, windows_per_doc: int = 8) -> LanguageModel | None:
     """Train on windows of labelled documents that aren't held out.
 
-    About ``docs_per_language`` documents of each language are picked by a hash of
-    their text, so the sample is bounded whatever the size of the table. Returns
-    None when there is nothing to learn from.
+    Each language gives the ``docs_per_language`` different texts with the least
+    hashes, so the sample is bounded whatever the size of the table, and copies of one
+    text neither fill nor empty it. Returns None when there is nothing to learn from.
     """
     body = F.col("text").cast("binary")
-    labelled = docs.where(F.col("lang").isNotNull() & (F.length(body) > 0) & ~held_out())
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return None
-    languages = sorted(counts)
-    shares = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, docs_per_language / counts[k]))))
-    dice = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
+    labelled = docs.where(F.col("lang").isNotNull() & (F.length(body) > 0) & ~held_out()).withColumn("_hash", F.xxhash64("text"))
+    least = Window.partitionBy("lang").orderBy("_hash")
+    picked = labelled.select("lang", "_hash").distinct().withColumn("_place", F.row_number().over(least))
+    picked = checkpointed(picked.where(F.col("_place") <= docs_per_language).select("lang", "_hash"))
     starts = [F.pmod(F.xxhash64("text", F.lit(k)), F.greatest(F.length(body) - WINDOW, F.lit(0)) + 1) for k in range(windows_per_doc)]
     cuts = F.array(*(F.substring(body, s.cast("int") + 1, F.lit(WINDOW)) for s in starts))
-    sample = labelled.where(dice < shares[F.col("lang")]).select("lang", cuts.alias("cuts"))
-    rows = sample.limit(4 * docs_per_language * len(languages)).collect()
+    sample = labelled.join(picked, ["lang", "_hash"], "left_semi").groupBy("lang", "_hash").agg(F.min(cuts).alias("cuts"))
+    rows = sorted(sample.collect())
+    languages = sorted({r["lang"] for r in rows})
+    if not languages:
+        return None
     pieces = [(bytes(c).ljust(WINDOW), languages.index(r["lang"])) for r in rows for c in r["cuts"]]
     windows = np.frombuffer(b"".join(p for p, _ in pieces), np.uint8).reshape(-1, WINDOW)
     return train(windows, np.array([k for _, k in pieces]), languages)

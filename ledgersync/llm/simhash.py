@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .components import connected_components
 from .tables import checkpointed, read_table, written
@@ -149,13 +150,15 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
     input row: doc_id, fingerprint (16 hex digits) and component_id, the smallest
     doc_id reachable over links of at most max_bits bits. Null and empty texts
     have fingerprint 0 and are linked like any other. A null doc_id keeps its
-    row but never names a component that has another id.
+    row but never names a component that has another id. An id may also be a struct.
 
     Equal fingerprints are one class from the start, so exact copies cost one
     comparison whatever their number.
     """
-    prints = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    prints = written(prints.mapInArrow(_fingerprints(shingle_words), "doc_id long, fp long"), "fingerprints")
+    kind = docs.schema["doc_id"].dataType
+    kind = kind.simpleString() if isinstance(kind, StructType) else "long"
+    prints = docs.select(F.col("doc_id").cast(kind), F.col("text").cast("binary"))
+    prints = written(prints.mapInArrow(_fingerprints(shingle_words), f"doc_id {kind}, fp long"), "fingerprints")
     classes = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(similar_fingerprints(classes, max_bits))
     rooted = classes.join(roots, classes.fp == roots.node, "left").select(

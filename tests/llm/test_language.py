@@ -25,6 +25,15 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert fit(docs.limit(0)) is None and predict_language(docs.limit(5), None).first().lang_pred == "und"
 
 
+def test_copies_of_one_text_neither_fill_nor_empty_the_sample(spark):
+    rng = random.Random(9)
+    for _ in range(3):
+        copied = invented(rng, "aeioubdg", 30)
+        rows = [(i, copied, "aa") for i in range(600)] + [(i, invented(rng, "kzxtpöäü", 20), "bb") for i in range(600, 610)]
+        model = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), docs_per_language=5)
+        assert model.languages == ["aa", "bb"]
+
+
 def test_slopes_and_layouts_agree():
     rng = np.random.default_rng(1)
     net = Direction(*(rng.normal(0, 0.5, s) for s in ((256, 9), (3, 9), (3, 2))))
