@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersync.llm import decontamination, language, packing, personal_data, simhash
-from ledgersync.llm.tables import read_table, written
+from ledgersync.llm.tables import checkpointed, read_table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,13 +23,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies.
+    """Keep one document of each group of near copies, the first by doc_id.
 
-    Rows that share a doc_id are one document; a document without one is kept.
+    Rows are told apart by doc_id and text together, so different texts under one id
+    are judged by themselves. Of rows with equal id and text one is kept.
     """
-    groups = simhash.simhash_groups(docs, shingle_words=4, max_bits=4)
-    later = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = checkpointed(simhash.simhash_groups(docs.select(row.alias("doc_id"), "text"), shingle_words=4, max_bits=4))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    named = docs.withColumn("_row", row)
+    kept = named.join(groups.where("_row <> component_id").select("_row"), "_row", "left_anti")
+    repeated = checkpointed(groups.where("_row = component_id").groupBy("_row").count().where("count > 1").select("_row"))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
