@@ -23,13 +23,22 @@ from .tables import checkpointed, read_table
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|noscript|template|svg|iframe|textarea|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[!?/a-z][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
+#: Elements whose content is no text of the page, and where each ends. One that is never closed hides nothing;
+#: controls end at the next control or block as well.
+HIDDEN = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("noscript", "template", "svg", "iframe")} | {
+    name: re.compile(rf"</{name}\s*>|(?=<(?:{name}|article|main|section|div|p|h[1-6]|ul|ol|table|form|footer)\b)", re.IGNORECASE)
+    for name in ("select", "button")
+}
+#: Containers nested deeper than this count as part of the one around them.
+DEEPEST = 100
+
 #: Elements that nest into a page's structure. Other blocks only end a line of text.
 CONTAINERS = frozenset("body main article section div nav header footer aside form menu dialog ul ol dl table figure details".split())
 #: Elements inside a line of text.
@@ -76,20 +85,36 @@ def parse(page: str) -> tuple[list[Block], dict[str, int]]:
             chars[stack[-1][2]] += len(text)
 
     at = 0
-    for m in MARKUP.finditer(page):
+    opened: dict[str, int] = {}
+    unclosed: set[str] = set()
+    while m := MARKUP.search(page, at):
         pieces.append(page[at : m.start()])
         at = m.end()
         name = (m["name"] or "").lower()
-        if name in INLINE:
+        if name in HIDDEN:
+            finish()
+            if not m["end"] and not m["attributes"].endswith("/") and name not in unclosed:
+                end = HIDDEN[name].search(page, at)
+                if end:
+                    at = end.end()
+                else:
+                    unclosed.add(name)
+        elif name in INLINE:
             if name == "br":
                 pieces.append(" ")
         elif name in CONTAINERS:
             finish()
             if m["end"]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
-                if depth:
-                    del stack[depth:]
+                while opened.get(name):
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == name:
+                        break
             elif not m["attributes"].endswith("/"):
+                opened[name] = opened.get(name, 0) + 1
+                if len(stack) > DEEPEST:
+                    stack.append((name, *stack[-1][1:]))
+                    continue
                 words = " ".join(a or b or c for a, b, c in NAMED.findall(m["attributes"])).lower().split()
                 _, path, number, centre = stack[-1]
                 marks = {part for word in words for part in re.split(r"[-_]", word)}
@@ -201,8 +226,16 @@ def main_blocks(page: str, slots: dict[str, int], constants: set[tuple[str, str]
     if not known:
         return []
     best = max(known, key=lambda path: (*rank(path, slots[path], all_chars), path))
-    inside = (b for b in blocks if not b.around and f"{b.path}/".startswith(f"{best}/"))
-    return [b.text for b in inside if (b.path, b.text) not in constants]
+    inside = [b for b in blocks if not b.around and f"{b.path}/".startswith(f"{best}/")]
+    # A constant text is a heading of the article, not a part of the template, where varying text of its own container follows.
+    kept, varying = [], set()
+    for block in reversed(inside):
+        if (block.path, block.text) not in constants:
+            varying.add(block.path)
+        elif block.path not in varying:
+            continue
+        kept.append(block.text)
+    return kept[::-1]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

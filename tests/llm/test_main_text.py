@@ -38,3 +38,20 @@ def test_copies_of_one_page_keep_their_text(spark):
     page = "<body><div class=text><p>The same article on every copy.</div></body>"
     pages = spark.createDataFrame([(i, f"http://copies.example/{i}", page) for i in range(8)], "page_id long, url string, html string")
     assert {r.text for r in extract_main_text(pages).collect()} == {"The same article on every copy."}
+
+
+def test_elements_left_open_hide_no_text(spark):
+    article = "<article><p>First part.<p>Second part.</article>"
+    tops = ["<svg class='i'/>", "<button>", "<button>Menu<div>", "<svg>", "<select><option>one", "<noscript>", "<button>A</button><svg><text>x</text></svg>",
+            "<div>" * 50_000, "</section>" * 2000 + "<div>" * 2000 + "</section>" * 2000]
+    rows = [(i, f"http://h{i}.example/", f"<body>{top}{article}</body>") for i, top in enumerate(tops)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(len(tops)), "First part.\nSecond part.")
+
+
+def test_headings_that_all_articles_share_stay(spark):
+    page = "<body><div class=bar>Same bar</div><div class=text><h1>Title {0}</h1><h2>Summary</h2><p>{1} {0}<h2>Details</h2><p>More {0}<p>Read on</div></body>"
+    rows = [(i, f"http://host.example/{i}", page.format(i, "words " * 20)) for i in range(12)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in got:
+        assert r.text.split("\n") == [f"Title {r.page_id}", "Summary", f"{'words ' * 20} {r.page_id}".replace("  ", " "), "Details", f"More {r.page_id}"]
