@@ -1,7 +1,7 @@
 import numpy as np
 
 from ledgersync.llm.embeddings import audit_recall, link_vectors
-from ledgersync.llm.paragraphs import cut, repeated_passages
+from ledgersync.llm.paragraphs import Words, repeated_passages
 
 
 def test_vector_links_match_all_cosines(spark):
@@ -57,6 +57,48 @@ def test_shared_passages_are_found_in_any_surroundings(spark):
 
 def test_a_word_repeated_many_times_is_a_shared_passage():
     # Texts made up for the test: the same word over and over, in other surroundings and numbers.
-    one, other = (cut([text.encode()], 2) for text in ("a b c d e f g " + "w " * 60 + "h i j k l m", "n o p q r s " + "w " * 90 + "t u v x y z"))
-    runs = [{tuple(b) for b, n in zip(found["bands"].tolist(), found["words"].tolist(), strict=True) if n >= 50} for found in (one, other)]
-    assert len(runs[0]) == 1 and runs[0] == runs[1]
+    texts = "a b c d e f g " + "w " * 60 + "h i j k l m", "n o p q r s " + "w " * 90 + "t u v x y z"
+    starts = [Words([text.encode()]) for text in texts]
+    firsts = [{int(w.shingles[c]) for c in w.fragments()} for w in starts]
+    assert len(firsts[0] & firsts[1]) == 1
+
+
+def shingles(text):
+    words = text.lower().split()
+    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+
+def test_near_copied_paragraphs_match_a_pairwise_comparison(spark):
+    rng = np.random.default_rng(11)
+
+    def prose(words):
+        return [f"w{n}" for n in rng.integers(0, 3000, words)]
+
+    lines = []
+    for _ in range(60):
+        base = prose(int(rng.integers(40, 120)))
+        for edits in (0, 1, 1, 2, 4):
+            words = list(base)
+            for at in rng.integers(0, len(words), edits):
+                words[at] = "changed"
+            lines.append(" ".join(words))
+    order = rng.permutation(len(lines))
+    rows = [(int(i), f"{' '.join(prose(12))}\n{lines[k]}\n{' '.join(prose(9))}") for i, k in enumerate(order)]
+    found = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [shingles(lines[k]) for k in order]
+    alike = {i for i, a in enumerate(sets) if any(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets))}
+    assert len(alike & set(found)) >= 0.98 * len(alike) and len(alike) > 150
+    # Others share at most a passage word for word.
+    for i in set(found) - alike:
+        text = rows[i][1]
+        span = " ".join(text[found[i].start : found[i].end].split()[2:-2])
+        assert any(span in " ".join(t.split()) for j, t in rows if j != i)
+
+
+def test_rows_without_an_id_and_with_a_repeated_id(spark):
+    rng = np.random.default_rng(12)
+    line = " ".join(f"w{n}" for n in rng.integers(0, 3000, 60))
+    rows = [(None, line), (None, line), (3, line), (3, line), (4, line), (5, None), (6, "")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(3, 3), (4, 3)}
+    assert {r.removable for r in found if r.doc_id == 4} == {60}
