@@ -199,8 +199,9 @@ def compare(wording: Wording, words: list[str], misses: float) -> tuple[int, int
 def notices(text: str, misses: float = 0.1) -> Iterator[tuple[str, int, int, float, str, str]]:
     """Licence notices of a text with their places, which are whole lines or sentences.
 
-    Each wording is laid over the text wherever they have a cue in common. Of
-    notices that overlap, the one whose wording saves most bytes counts.
+    Each wording is laid over the text wherever they have a cue in common, and that
+    block is compressed with the wording as its dictionary. The wording that saves most
+    bytes is confirmed by its words first; what overlaps a confirmed notice is left out.
     """
     if not CUE.search(text):
         return
@@ -210,26 +211,32 @@ def notices(text: str, misses: float = 0.1) -> Iterator[tuple[str, int, int, flo
     places: dict[str, list[int]] = {}
     for kind, at in _cues(text, starts):
         places.setdefault(kind, []).append(at)
-    found = {}
+    plain: dict[tuple[int, int], int] = {}
+    ranked = []
     for number, wording in enumerate(wordings()):
         slack = int(2 * misses * len(wording.words)) + 1
         for begin in sorted({at - offset for kind, offset in wording.cues for at in places.get(kind, ())}):
-            low = max(0, begin - slack)
-            if fit := compare(wording, words[low : max(0, begin + len(wording.words) + slack)], misses):
-                found[number, low + fit[0], low + fit[1]] = fit[2:]
-    ranked = []
-    for (number, first, end), (missing, added) in found.items():
+            low, high = max(0, begin - slack), min(len(words), max(0, begin + len(wording.words) + slack))
+            if low < high:
+                block = text[starts[low] : ends[high - 1]].lower().encode()
+                if (low, high) not in plain:
+                    plain[low, high] = len(compressors()[0].compress(block))
+                ranked.append((len(compressors()[number + 1].compress(block)) - plain[low, high], number, low, high))
+    taken = bytearray(len(words))
+    out = []
+    for saved, number, low, high in sorted(ranked):
+        if saved >= 0:
+            break
+        fit = compare(wordings()[number], words[low:high], misses)
+        if fit is None or any(taken[low + fit[0] : low + fit[1]]):
+            continue
+        first, end = low + fit[0], low + fit[1]
+        taken[first:end] = b"\1" * (end - first)
         start = gaps[bisect_right(gap_starts, starts[first]) - 1][1]
         stop = gap_starts[bisect_right(gap_starts, ends[end - 1] - 1)]
         block = text[start:stop].lower().encode()
-        plain, size = (len(compressors()[i].compress(block)) for i in (0, number + 1))
-        ranked.append((size - plain, len(missing) + len(added), number, first, end, start, stop, (plain - size) / plain, " ".join(missing), " ".join(added)))
-    taken = bytearray(len(words))
-    out = []
-    for _, _, number, first, end, *rest in sorted(ranked):
-        if not any(taken[first:end]):
-            taken[first:end] = b"\1" * (end - first)
-            out.append((first, (WORDINGS[number][0], *rest)))
+        whole, size = (len(compressors()[i].compress(block)) for i in (0, number + 1))
+        out.append((first, (WORDINGS[number][0], start, stop, (whole - size) / whole, " ".join(fit[2]), " ".join(fit[3]))))
     yield from (notice for _, notice in sorted(out))
 
 
