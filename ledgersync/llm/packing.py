@@ -70,24 +70,32 @@ class RoundRobin:
 
     In each round every queue gains its quantum, a fraction of a window, and sends
     whole tokens up to its credit; what is left of the credit is its deficit and
-    carries over. After r rounds a queue has so sent ``floor(r * quantum)`` tokens,
-    or all it has. Any task can therefore place any token on its own: deficits
+    carries over. A queue whose quantum is under ``piece`` tokens saves its credit until it
+    covers a whole piece or all that the queue still has, so that the documents of a rare source
+    aren't scattered. What a queue has sent after r rounds follows from r alone.
+    Any task can therefore place any token on its own: deficits
     carry across windows and partitions without a pass over the queues in order.
     """
 
-    def __init__(self, supply: list[int], shares: list[float], window: int) -> None:
+    def __init__(self, supply: list[int], shares: list[float], window: int, piece: int = 1) -> None:
         self.supply = np.array(supply, np.float64)
         self.quantum = np.array(shares, np.float64) / sum(shares) * window
+        self.piece = np.where(self.quantum < piece, float(piece), 1.0)
 
     def sent(self, rounds: np.ndarray, queues: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Tokens sent after so many rounds."""
-        return np.minimum(self.supply[queues], np.floor(rounds * self.quantum[queues]))
+        credit, piece, supply = rounds * self.quantum[queues], self.piece[queues], self.supply[queues]
+        return np.where(credit >= supply, supply, np.floor(credit / piece) * piece)
 
     def round_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The round, from 1, that sends each queue's token."""
-        rounds = np.floor(tokens / self.quantum[queues]) + 1
-        while (late := np.floor(rounds * self.quantum[queues]) <= tokens).any():
+        piece = self.piece[queues]
+        due = np.minimum((np.floor(tokens / piece) + 1) * piece, self.supply[queues])
+        rounds = np.maximum(1, np.ceil(due / self.quantum[queues]))
+        while (late := self.sent(rounds, queues) <= tokens).any():
             rounds = rounds + late
+        while (early := (rounds > 1) & (self.sent(rounds - 1, queues) > tokens)).any():
+            rounds = rounds - early
         return rounds
 
     def place(self, queues: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -151,7 +159,8 @@ def pack(
     Reads ``doc_id``, ``source`` and ``text``. ``tokenizer`` is the JSON file of a
     byte-level BPE vocabulary; each document ends with id 0. ``shares`` gives each
     source's part of a window of ``window_sequences`` sequences; a source without
-    one, and all by default, takes its share of all tokens. A source that runs out
+    one, and all by default, takes its share of all tokens. A source whose part of a window is
+    less than a sequence comes in pieces of a sequence every few windows. A source that runs out
     leaves later windows to the others. All sequences but the last are full.
 
     Returns one row per piece of a document: where it starts in the document and in
@@ -172,7 +181,7 @@ def pack(
         return docs.sparkSession.createDataFrame([], PIECES)
     total = sum(supply.values())
     quotas = [(shares or {}).get(name, tokens / total) for name, tokens in supply.items()]
-    schedule = RoundRobin(list(supply.values()), quotas, length * window_sequences)
+    schedule = RoundRobin(list(supply.values()), quotas, length * window_sequences, length)
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = per_part.select("part", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
     queued = encoded.join(bounded_broadcast(before, 1_000_000), ["part", "queue"]).select(
