@@ -17,7 +17,7 @@ from .tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Kinds found at cue words and URL schemes, reported after the base kinds.
-CUED_KINDS = ("iban", "ssn", "account", "login", "secret")
+CUED_KINDS = ("iban", "ssn", "account", "login", "secret", "token")
 
 #: Cue words, in lower case, and the kind of value that may follow each.
 CUES = {
@@ -30,7 +30,7 @@ CUES = {
     "compte": "account",
     "password": "secret",
     "passwd": "secret",
-    "token": "secret",
+    "token": "token",
 }
 
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -39,13 +39,16 @@ ADDRESS = re.compile(r"[0-9]+\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 DIGITS = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"://([^\s/@:]{1,256}:[^\s/@]{1,256})@")
+LOGIN = re.compile(r"://([^\s/@:]++:[^\s/@]++)@")
 GAP = r"(?:\s?(?:no\.?|number|nr\.?))?\s?[:=#]?\s?[\"']?"
 VALUES = {
     "iban": re.compile(GAP + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])"),
     "ssn": re.compile(GAP + r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])"),
-    "account": re.compile(GAP + r"([0-9]{6,17})(?![0-9])"),
-    "secret": re.compile(r"\s?[:=]\s?[\"']?([A-Za-z0-9+/_-]{8,256})"),
+    # Eight digits that read as a day are one.
+    "account": re.compile(GAP + r"(?!(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])(?![0-9]))([0-9]{6,17})(?![0-9])"),
+    "secret": re.compile(r"\s?[:=]\s?[\"']?([A-Za-z0-9+/_-]{8,}+)"),
+    # Without a digit, what follows is the name of a token.
+    "token": re.compile(r"\s?[:=]\s?[\"']?(?=[A-Za-z+/_-]*[0-9])([A-Za-z0-9+/_-]{8,}+)"),
 }
 
 #: Characters of an IBAN by country; elsewhere the checksum alone decides where it ends.

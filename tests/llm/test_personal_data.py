@@ -41,6 +41,15 @@ def test_an_iban_ends_before_the_capitals_that_follow():
     assert not [s for s in find_spans("IBAN DE88 3704 0044 0532 0130 00") if s[0] == "iban"]
 
 
+def test_long_secrets_are_redacted_whole_and_plain_words_stay():
+    secret = "x7" * 400
+    for text in (f"token = '{secret}'", f"password: {secret}", f"ftp://{secret}:{secret}@host.example"):
+        assert secret[:9] not in redact(text, find_spans(text))
+    for text in ("Your account 20240115 was opened", "token: underscore_names", "a token of thanks"):
+        assert find_spans(text) == []
+    assert redact("account 20241301", find_spans("account 20241301")) == "account [ACCOUNT]"
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (None, "1.2.3.4", 0), (3, "9" * 100_000, 0)], "doc_id long, text string, n_ip int")
     got = {r.doc_id: (r.n_ip, r.spans) for r in find_personal_data(docs).collect()}
