@@ -222,16 +222,21 @@ def fit(docs: DataFrame, docs_per_language: int = 400, windows_per_doc: int = 8)
     """
     body = F.col("text").cast("binary")
     labelled = docs.where(F.col("lang").isNotNull() & (F.length(body) > 0) & ~held_out()).withColumn("_hash", F.xxhash64("text"))
+    texts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("_hash").alias("texts")).collect()}
+    if not texts:
+        return None
+    # Low hashes of about four times as many texts are enough to rank, so no task ranks a whole language.
+    scale = 2.0**64
+    bounds = F.create_map(*(F.lit(x) for k, n in texts.items() for x in (k, min(1.0, 4 * docs_per_language / max(1, n)) * scale - scale / 2)))
+    low = labelled.select("lang", "_hash").where(F.col("_hash").cast("double") <= bounds[F.col("lang")])
     least = Window.partitionBy("lang").orderBy("_hash")
-    picked = labelled.select("lang", "_hash").distinct().withColumn("_place", F.row_number().over(least))
+    picked = low.distinct().withColumn("_place", F.row_number().over(least))
     picked = checkpointed(picked.where(F.col("_place") <= docs_per_language).select("lang", "_hash"))
     starts = [F.pmod(F.xxhash64("text", F.lit(k)), F.greatest(F.length(body) - WINDOW, F.lit(0)) + 1) for k in range(windows_per_doc)]
     cuts = F.array(*(F.substring(body, s.cast("int") + 1, F.lit(WINDOW)) for s in starts))
     sample = labelled.join(picked, ["lang", "_hash"], "left_semi").groupBy("lang", "_hash").agg(F.min(cuts).alias("cuts"))
     rows = sorted(sample.collect())
     languages = sorted({r["lang"] for r in rows})
-    if not languages:
-        return None
     pieces = [(bytes(c).ljust(WINDOW), languages.index(r["lang"])) for r in rows for c in r["cuts"]]
     windows = np.frombuffer(b"".join(p for p, _ in pieces), np.uint8).reshape(-1, WINDOW)
     return train(windows, np.array([k for _, k in pieces]), languages)
