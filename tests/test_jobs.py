@@ -1,11 +1,13 @@
 """Jobs with side effects: scheduled sync runs, reconciliation re-runs and streams that restart."""
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from build import Tables, table
+from ledgersync import entrypoints as ep
 from ledgersync.operators import bank as B
 from ledgersync.plans.bank_sync import run_scheduled_bank_sync
 from ledgersync.plans.reconciliation import run_claims_to_receipts
@@ -105,6 +107,17 @@ def test_delivery_monitor_counts_each_row_once_across_restarts(spark, scratch, t
     assert got == {10: (2, 1), 11: (3, 2), 12: (1, 0)}
 
 
+def test_streams_read_a_table_stored_as_a_file_or_as_a_folder(spark, tmp_path):
+    made_up = [{"log_id": i, "response": '{"code":200}' if i % 2 else "x"} for i in range(1, 8)]
+    folder, single = tmp_path / "folder", tmp_path / "single"
+    for base, parts in ((folder, 3), (tmp_path / "whole", 1)):
+        table(spark, "sync_log", made_up).repartition(parts).write.parquet(f"{base}/sync_log.parquet")
+    single.mkdir()
+    shutil.copy(next((tmp_path / "whole/sync_log.parquet").glob("part-*")), single / "sync_log.parquet")
+    for base in (folder, single):
+        assert [(r.attempts, r.succeeded) for r in ep.stream_delivery_monitor(spark, str(base)).collect()] == [(7, 4)]
+
+
 def test_claims_to_receipts_second_run_adds_nothing(spark, scratch):
     claims = [{"claim_id": 1, "claimed_amount": Decimal("60.00"), "doc_status": "A"},
               {"claim_id": 2, "claimed_amount": Decimal("40.00"), "doc_status": "B"},
