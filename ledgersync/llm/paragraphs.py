@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sizing import bounded_broadcast
@@ -179,10 +179,11 @@ def _cut(bands: int, fewest_words: int, size: int = 1 << 20):
 
 
 def _leader_links(members: list[tuple[int, frozenset[int]]], similarity: float) -> Iterator[tuple[int, int]]:
-    """Links between the contents of a group and its leaders, each of which is also linked to itself.
+    """Links that join all contents of a group that are alike, directly or through others.
 
-    A content that is like no leader becomes one. Afterwards each content is compared with
-    all leaders, by what they share, so near copies cost one comparison each.
+    A content that is like no leader becomes one, and is linked to itself. Each content is
+    compared with all leaders, by what they share, so near copies cost one comparison
+    each. Contents that follow different leaders are then compared with each other.
     """
     holders: dict[int, list[int]] = {}
     leaders: list[int] = []
@@ -196,8 +197,61 @@ def _leader_links(members: list[tuple[int, frozenset[int]]], similarity: float)
             for x in shingles:
                 holders.setdefault(x, []).append(len(leaders))
             leaders.append(number)
-    for content, shingles in members:
-        yield from ((members[leaders[k]][0], content) for k in alike(shingles))
+    classes = Classes(len(leaders))
+    followers, leading = [], set(leaders)
+    for number, (content, shingles) in enumerate(members):
+        found = alike(shingles)
+        yield from ((members[leaders[k]][0], content) for k in found)
+        for k in found[1:]:
+            classes.join(found[0], k)
+        if number not in leading:
+            followers.append((found[0], content, shingles))
+    if len({classes.root(k) for k, _, _ in followers}) > 1:
+        yield from _follower_links(followers, classes, similarity)
+
+
+class Classes:
+    """Numbers that are joined step by step."""
+
+    def __init__(self, count: int):
+        self.above = list(range(count))
+
+    def root(self, k: int) -> int:
+        while self.above[k] != k:
+            self.above[k] = k = self.above[self.above[k]]
+        return k
+
+    def join(self, a: int, b: int) -> None:
+        self.above[self.root(a)] = self.root(b)
+
+
+def _follower_links(followers: list[tuple[int, int, frozenset[int]]], classes: Classes, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between contents whose leaders are not joined yet.
+
+    Two contents that are alike share one of their rarest shingles, as many of them as
+    they may differ in and one more; only those that do are compared.
+    """
+    counts = Counter(chain.from_iterable(shingles for _, _, shingles in followers))
+    holders: dict[int, dict[int, list[tuple[int, frozenset[int]]]]] = {}
+    for leader, content, shingles in followers:
+        most = len(shingles) - math.ceil(similarity * len(shingles) - 1e-9) + 1
+        rarest = sorted(shingles, key=lambda x: (counts[x], x))[:most]
+        met = set()
+        for x in rarest:
+            for other, held in holders.get(x, {}).items():
+                if classes.root(other) == classes.root(leader):
+                    continue
+                for known, theirs in held:
+                    if known in met:
+                        continue
+                    met.add(known)
+                    n = len(shingles & theirs)
+                    if n >= similarity * (len(shingles) + len(theirs) - n):
+                        classes.join(other, leader)
+                        yield known, content
+                        break
+        for x in rarest:
+            holders.setdefault(x, {}).setdefault(leader, []).append((content, shingles))
 
 
 def _compare(similarity: float):
@@ -223,10 +277,10 @@ def _linked(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
 
 
 def _alike(paragraphs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different contents that share a band and whose shingles are similar enough.
+    """Links that join all contents that share a band and whose shingles are similar enough.
 
-    All contents of a band are compared with its leaders. Large bands are first dealt to
-    groups of about GROUP contents, whose leaders then meet.
+    Large bands are first dealt to groups of about GROUP contents, whose leaders then
+    meet. What is still apart after that is compared across the groups.
     """
     banded = paragraphs.select(F.explode("bands").alias("band"), "content").distinct()
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -241,15 +295,41 @@ def _alike(paragraphs: DataFrame, similarity: float) -> DataFrame:
         rows = rows.repartition("band", "part").sortWithinPartitions("band", "part", "content")
         return checkpointed(rows.mapInArrow(_compare(similarity), "band long, a long, b long"))
 
-    parts = F.ceil(F.col("size") / GROUP)
-    links = compared(members.withColumn("part", F.pmod(F.xxhash64("content"), parts)))
-    large = members.where(parts > 1).select("band").distinct()
-    leaders = links.where("a = b").join(large, "band", "left_semi").select("band", F.col("a").alias("content"), F.lit(0).alias("part"))
+    links = compared(members.withColumn("part", _part("size")))
+    large = members.where(F.col("size") > GROUP)
     if not large.isEmpty():
-        links = links.unionByName(compared(leaders))
+        leaders = links.where("a = b").join(large.select("band").distinct(), "band", "left_semi").select("band", F.col("a").alias("content"))
+        leaders = leaders.join(leaders.groupBy("band").agg(F.count(F.lit(1)).alias("size")), "band")
+        links = links.unionByName(compared(leaders.withColumn("part", _part("size"))))
+        links = links.unionByName(compared(_still_apart(large, links.select("a", "b"))))
     return links.where("a != b").select("a", "b").distinct()
 
 
+def _part(size: str) -> Column:
+    """One of the groups of about GROUP contents that so many are dealt to."""
+    return F.pmod(F.xxhash64("content"), F.ceil(F.col(size) / GROUP))
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups in which any two contents of a band meet that no chain of links joins.
+
+    The largest class of a band is dealt out once for each group of the others, which
+    meet every part of the band. A band that is one class needs no group.
+    """
+    roots = connected_components(links)
+    rows = members.join(roots, F.col("content") == F.col("node"), "left").select("band", "content", "size", F.coalesce("root", "content").alias("root"))
+    classes = rows.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = classes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("largest"))
+    rows = rows.join(largest, "band").withColumn("others", F.col("size") - F.col("largest.n")).where("others > 0")
+
+    def each(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / GROUP) - 1))
+
+    every = rows.select("band", "content", _part("size").alias("part"), each("others").alias("other"))
+    others = rows.where("root != largest.root").select("band", "content", each("size").alias("part"), _part("others").alias("other"))
+    return every.unionByName(others).distinct().select("band", "content", F.struct("part", "other").alias("part"))
+
+
 def _repeated(pieces: DataFrame, links: DataFrame | None) -> DataFrame:
     """Pieces whose content, or one linked to it, stands in several documents, with their group and its first document."""
     classes = pieces.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))

@@ -1,7 +1,8 @@
 import numpy as np
 
+from ledgersync.llm import paragraphs
 from ledgersync.llm.embeddings import audit_recall, link_vectors
-from ledgersync.llm.paragraphs import Words, repeated_passages
+from ledgersync.llm.paragraphs import Words, _leader_links, repeated_passages
 
 
 def test_vector_links_match_all_cosines(spark):
@@ -102,3 +103,40 @@ def test_rows_without_an_id_and_with_a_repeated_id(spark):
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.component_id) for r in found} == {(3, 3), (4, 3)}
     assert {r.removable for r in found if r.doc_id == 4} == {60}
+
+
+def joined(count, pairs):
+    """Smallest number that each of so many is joined with."""
+    reach = np.eye(count, dtype=bool)
+    for a, b in pairs:
+        reach[a, b] = reach[b, a] = True
+    while (wider := reach @ reach).sum() > reach.sum():
+        reach = wider
+    return reach.argmax(axis=1).tolist()
+
+
+def sliding_sets(rng, count):
+    """Made-up shingle sets in which neighbours are alike and others are not; all share some."""
+    starts = np.sort(rng.choice(count * 8, count, replace=False))[rng.permutation(count)]
+    return [frozenset(range(s, s + 60)) | frozenset(range(10_000, 10_020)) for s in starts.tolist()]
+
+
+def pairs_alike(sets):
+    return [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and len(a & b) >= 0.8 * len(a | b)]
+
+
+def test_contents_with_different_leaders_are_linked():
+    sets = [frozenset(range(s, s + 100)) for s in (0, 24, 8, 16)]
+    assert joined(4, _leader_links(list(enumerate(sets)), 0.8)) == [0, 0, 0, 0]
+    rng = np.random.default_rng(13)
+    for _ in range(40):
+        sets = sliding_sets(rng, 40)
+        assert joined(40, _leader_links(list(enumerate(sets)), 0.8)) == joined(40, pairs_alike(sets))
+
+
+def test_large_bands_are_linked_across_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(paragraphs, "GROUP", 8)
+    sets = sliding_sets(np.random.default_rng(14), 60)
+    rows = [(i, [1], sorted(s)) for i, s in enumerate(sets)]
+    links = paragraphs._alike(spark.createDataFrame(rows, "content long, bands array<long>, shingles array<int>"), 0.8)
+    assert joined(60, [(r.a, r.b) for r in links.collect()]) == joined(60, pairs_alike(sets))
