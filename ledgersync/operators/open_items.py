@@ -11,7 +11,7 @@ from ..config import DEFAULT_CONFIG, SyncConfig
 from ..functions.rows import drop_copies
 from ..functions.status import APPROVED
 from ..functions.text import has_text
-from ..sizing import bounded_broadcast
+from ..sizing import bounded_broadcast, partitions_for
 from .claims import pushed_claim_ids
 
 
@@ -49,24 +49,43 @@ def match_orphan_claims(claim: DataFrame, claim_line: DataFrame, receipt_source:
     Candidates have the claim's amount, payer and org, and are not later than the
     claim; the latest one is proposed, on ties the lowest txn_id. Claims and lines
     are put in one order of time per amount, payer and org, so that running totals
-    give both answers: a large customer's equal transfers are never paired up.
+    give both answers: a large customer's equal transfers are never paired up. The
+    totals run within a day first and then over the days, so that no task sorts all
+    lines of such a customer; lines that no claim asks for are left out before.
     """
-    known = bank.where(has_text("serial_no")).select("serial_no").distinct()
-    citing = claim_line.where(has_text("serial_no")).select("claim_id", "serial_no").join(known, "serial_no", "left_semi")
-    orphans = claim.select("claim_id", F.col("bank_amount").alias("amount"), "payer_id", "org_id", F.col("created_at").alias("at")).distinct()
-    for settled in (pushed_claim_ids(receipt_source, cfg), citing.select("claim_id").distinct()):
-        orphans = orphans.join(settled, "claim_id", "left_anti")
+    parts = partitions_for(bank)
+    known = bank.where(has_text("serial_no")).select("serial_no").repartition(parts, "serial_no")
+    citing = claim_line.where(has_text("serial_no")).select("claim_id", "serial_no").repartition(parts, "serial_no")
+    citing = citing.join(known, "serial_no", "left_semi")
+    orphans = claim.select("claim_id", F.col("bank_amount").alias("amount"), "payer_id", "org_id", F.col("created_at").alias("at"))
+    orphans = orphans.repartition(parts, "claim_id")
+    for settled in (pushed_claim_ids(receipt_source, cfg), citing.select("claim_id")):
+        orphans = orphans.join(settled.repartition(parts, "claim_id"), "claim_id", "left_anti")
+    orphans = orphans.distinct()
     key = ["amount", "payer_id", "org_id"]
-    found = F.struct("txn_ts", (-F.col("txn_id")).alias("rank"), "serial_no")
-    lines = drop_copies(bank.select("txn_id", "txn_ts", "serial_no", "credit", "payer", "org_id"), cfg.inputs_unique).select(
-        F.col("credit").alias("amount"), F.col("payer.id").alias("payer_id"), "org_id", F.col("txn_ts").alias("at"), found.alias("line")
-    ).dropna(subset=[*key, "at"])
     complete = F.lit(True)
     for column in key:
         complete &= F.col(column).isNotNull()
-    so_far = Window.partitionBy(*key).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = orphans.where(complete).unionByName(lines, allowMissingColumns=True)
-    matched = ordered.select("claim_id", F.count("line").over(so_far).alias("n_candidates"), F.max("line").over(so_far).alias("line"))
+    found = F.struct("txn_ts", (-F.col("txn_id")).alias("rank"), "serial_no")
+    lines = bank.select(
+        F.col("credit").alias("amount"), F.col("payer.id").alias("payer_id"), "org_id", F.col("txn_ts").alias("at"), found.alias("line")
+    ).dropna(subset=[*key, "at"])
+    # The claims' keys are the small side: lines pass by them without being sorted.
+    lines = lines.join(orphans.where(complete).select(*key).distinct().hint("shuffle_hash"), key, "left_semi")
+    ordered = orphans.where(complete).unionByName(lines, allowMissingColumns=True).withColumn("day", F.unix_date(F.to_date("at")))
+    ordered = drop_copies(ordered.repartition(parts, *key, "day"), cfg.inputs_unique)
+    in_day = Window.partitionBy(*key, "day").orderBy("at")
+    so_far = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = ordered.select(
+        "claim_id", *key, "day", F.count("line").over(so_far).alias("n"), F.max("line").over(so_far).alias("line"),
+        F.lead("day").over(in_day).isNull().alias("closes"),
+    ).where("claim_id IS NOT NULL OR closes")
+    before = Window.partitionBy(*key).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    matched = ordered.select(
+        "claim_id",
+        (F.col("n") + F.coalesce(F.sum(F.when(F.col("closes"), F.col("n"))).over(before), F.lit(0))).alias("n_candidates"),
+        F.greatest("line", F.max("line").over(before)).alias("line"),
+    )
     matched = matched.where(F.col("claim_id").isNotNull()).select(
         "claim_id", "n_candidates", (-F.col("line.rank")).alias("txn_id"), F.col("line.serial_no").alias("serial_no")
     )
